@@ -47,7 +47,8 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 
 
 def correlation_pairs(df: DataFrame, exprs: dict[str, Column], missing: str = "pairwise",
-                      ordered: bool = True, by: str | None = None) -> DataFrame:
+                      ordered: bool = True, by: str | None = None,
+                      diagonal: bool = True) -> DataFrame:
     """Pearson correlation for every pair of variables in one aggregate.
 
     ``missing='pairwise'`` uses rows where both are non-null (``n_pairs`` counts them);
@@ -56,7 +57,7 @@ def correlation_pairs(df: DataFrame, exprs: dict[str, Column], missing: str = "p
     """
     names = list(exprs)
     src = df.select(*([F.col(by)] if by else []), *[e.alias(n) for n, e in exprs.items()])
-    pairs = [(a, a) for a in names] + list(combinations(names, 2))
+    pairs = ([(a, a) for a in names] if diagonal else []) + list(combinations(names, 2))
     aggs: list[Column] = []
     for k, (a, b) in enumerate(pairs):
         both = F.col(a).isNotNull() & F.col(b).isNotNull()
@@ -78,3 +79,81 @@ def correlation_pairs(df: DataFrame, exprs: dict[str, Column], missing: str = "p
             rows.append((b, [F.lit(a), F.col(f"n{k}"), r]))
     keep = [F.col(by)] if by else []
     return one.select(*keep, _stack(rows, ["var_a", "var_b", "n_pairs", "r"]))
+
+
+def equal_width_histogram(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:
+    """``bins`` equal-width right-closed bins per column between its min and max; bin 1 also
+    holds the minimum, and a constant column puts everything in bin 1. Empty bins are listed
+    with 0 rows. Two scans: one for the ranges, one for the counts."""
+    ranges = df.agg(*[F.struct(F.min(F.col(c).cast("double")).alias("lo"),
+                               F.max(F.col(c).cast("double")).alias("hi")).alias(c)
+                      for c in cols])
+    lohi = ranges.first()
+    long = df.select(_stack([(c, F.col(c).cast("double")) for c in cols], ["variable", "v"]))
+    long = long.where(F.col("v").isNotNull())
+    lo_m = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(lohi[c]["lo"]))])
+    hi_m = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(lohi[c]["hi"]))])
+    lo, hi = lo_m[F.col("variable")], hi_m[F.col("variable")]
+    w = (hi - lo) / bins
+    raw = F.ceil((F.col("v") - lo) / w)
+    b = F.when((hi == lo) | (F.col("v") == lo), F.lit(1)).otherwise(
+        F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
+    counts = long.groupBy("variable", b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
+    frame = [(c, lohi[c]["lo"], lohi[c]["hi"]) for c in cols if lohi[c]["lo"] is not None]
+    names = df.sparkSession.createDataFrame(frame, "variable string, lo double, hi double")
+    full = names.select("variable", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    full = full.select("variable", "bin",
+                       (F.col("lo") + (F.col("bin") - 1) * (F.col("hi") - F.col("lo")) / bins).alias("bin_low"),
+                       (F.col("lo") + F.col("bin") * (F.col("hi") - F.col("lo")) / bins).alias("bin_high"))
+    out = full.join(counts, ["variable", "bin"], "left")
+    return out.withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
+
+
+def box_stats(df: DataFrame, cols: Sequence[str], key: str | None = None
+              ) -> tuple[DataFrame, DataFrame | None]:
+    """Exact quartiles, 1.5 IQR whiskers and outlier counts per column.
+
+    Returns the report and, when ``key`` is given, the (variable, key) rows of outliers.
+    Quartiles are fitted first (a few numbers per column); whiskers and outliers then take
+    one more scan with the fences as literals.
+    """
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    q = df.agg(*[F.percentile(F.col(c).cast("double"), probs).alias(c) for c in cols]).first()
+    quart = {c: q[c] for c in cols if q[c] is not None}
+    fences = {c: (v[0] - 1.5 * (v[2] - v[0]), v[2] + 1.5 * (v[2] - v[0])) for c, v in quart.items()}
+    aggs = []
+    for c, (lo, hi) in fences.items():
+        x = F.col(c).cast("double")
+        inside = (x >= lo) & (x <= hi)
+        aggs += [F.min(F.when(inside, x)).alias(f"lw_{c}"), F.max(F.when(inside, x)).alias(f"uw_{c}"),
+                 F.count_if(~inside).alias(f"out_{c}")]
+    one = df.agg(*aggs)
+    rows = [(c, [F.lit(quart[c][0]), F.lit(quart[c][1]), F.lit(quart[c][2]),
+                 F.lit(quart[c][2] - quart[c][0]), F.col(f"lw_{c}"), F.col(f"uw_{c}"),
+                 F.col(f"out_{c}")]) for c in fences]
+    report = one.select(_stack(rows, ["variable", "q1", "median", "q3", "iqr", "lower_whisker",
+                                      "upper_whisker", "outliers"]))
+    outliers = None
+    if key is not None:
+        long = df.select(key, _stack([(c, F.col(c).cast("double")) for c in fences], ["variable", "v"]))
+        lo_m = F.create_map(*[x for c in fences for x in (F.lit(c), F.lit(fences[c][0]))])
+        hi_m = F.create_map(*[x for c in fences for x in (F.lit(c), F.lit(fences[c][1]))])
+        outliers = long.where((F.col("v") < lo_m[F.col("variable")]) | (F.col("v") > hi_m[F.col("variable")])) \
+            .select("variable", key)
+    return report, outliers
+
+
+def trend_lines(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
+    """One least-squares line of ``y`` on each ``x`` over rows where both are present."""
+    aggs = []
+    for i, x in enumerate(xs):
+        aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_slope(y, x).alias(f"b{i}"),
+                 F.regr_intercept(y, x).alias(f"a{i}"), F.corr(y, x).alias(f"r{i}"),
+                 F.regr_sxx(y, x).alias(f"sxx{i}")]
+    one = df.agg(*aggs)
+    rows = []
+    for i, x in enumerate(xs):
+        ok = F.col(f"sxx{i}") > 0
+        rows.append((x, [F.col(f"n{i}"), F.when(ok, F.col(f"b{i}")), F.when(ok, F.col(f"a{i}")),
+                         F.when(ok, F.col(f"r{i}") * F.col(f"r{i}"))]))
+    return one.select(_stack(rows, ["variable", "n", "slope", "intercept", "r_squared"]))
