@@ -330,3 +330,21 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent values of every case column except the key."""
     df = cases(spark, data_dir)
     return profile.top_values(df, [c for c in df.columns if c != KEY], 5)
+
+
+# Normalised neighbourhood values that mean the neighbourhood is unknown.
+ZONE_MISSING = ["sin datos", "sin dato", "s/d", "nulo (sin dato)"]
+
+
+def zone_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commune of each case's neighbourhood from the JSON neighbourhood dictionary:
+    'comuna_N' on an exact key match, 'desconocida' when unknown, else 'otra'."""
+    from tamiz.operators.joins import broadcast_if_small
+    from tamiz.plans.neighbourhoods import commune_dictionary, name_key
+    df = cases(spark, data_dir).select(KEY, name_key("barrio").alias("__b"))
+    d = commune_dictionary(spark, data_dir)
+    joined = df.join(broadcast_if_small(d), F.col("__b") == F.col("__key"), "left")
+    zona = (F.when(F.col("__b").isNull() | F.col("__b").isin(ZONE_MISSING), F.lit("desconocida"))
+            .when(F.col("__comuna").isNotNull(), F.concat(F.lit("comuna_"), F.col("__comuna").cast("string")))
+            .otherwise(F.lit("otra")))
+    return joined.select(KEY, zona.alias("zona"))
