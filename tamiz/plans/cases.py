@@ -348,3 +348,75 @@ def zone_classify(spark: SparkSession, data_dir: str) -> DataFrame:
             .when(F.col("__comuna").isNotNull(), F.concat(F.lit("comuna_"), F.col("__comuna").cast("string")))
             .otherwise(F.lit("otra")))
     return joined.select(KEY, zona.alias("zona"))
+
+
+# ---------------------------------------------------------------- end-to-end jobs
+
+OTHER_TEXT = ["medio_por_el_que_ingresa", "genero", "estado_civil", "percibe_prestacion_estatal",
+              "vivienda", "obra_social", "modalidad_de_violencia", "personas_a_cargo", "red_vincular"]
+
+
+def clean_records(df: DataFrame, median_age: float | None = None) -> DataFrame:
+    """Every cleaning rule in one projection: location, clinical, intake and level text,
+    dependants as int, ages imputed with the exact median, flags as 0/1, end dates repaired
+    and the report label filled from evidence."""
+    from tamiz.operators.clean import exact_median
+    m = exact_median(df, "edad") if median_age is None else median_age
+    repaired, missing = repaired_label()
+    other = {c: fold_tokens(strip(spaces_to_blank(F.lower(F.col(c)))), LEVEL_MISSING, "desconocido")
+             for c in OTHER_TEXT}
+    return df.select(
+        KEY,
+        *[intake_clean(c).alias(c) for c in INTAKE_COLUMNS],
+        *[location_clean(c).alias(c) for c in LOCATION_COLUMNS],
+        F.coalesce(F.col("edad"), F.lit(m)).try_cast("int").alias("edad"),
+        *[level_clean(c).alias(c) for c in LEVEL_COLUMNS],
+        *[clinical_clean(c, "desconocido", CLINICAL_MISSING).alias(c) for c in CLINICAL_COLUMNS],
+        *[clinical_clean(c, "no", FAMILY_MISSING).alias(c) for c in FAMILY_COLUMNS],
+        *[e.alias(c) for c, e in other.items()],
+        dependants_count().alias("cant_personas_a_cargo"),
+        *[to_flag(c).alias(c) for c in VIOLENCE_FLAGS],
+        F.col("cant_tipos_violencias_por_persona"),
+        measure_normalised().alias("medidas_de_proteccion"),
+        end_serial().alias("fin_serial"), serial_to_date(end_serial()).alias("fecha_fin"),
+        repaired.alias("denuncio"), missing.alias("denuncio_was_missing"))
+
+
+def records_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the raw case records and write the cleaned table for feature building."""
+    from tamiz.session import run_dir
+    path = run_dir(spark, "case_records_clean")
+    clean_records(cases(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def intake_profiling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per column of the raw intake table: type, nulls, distinct values, the most
+    frequent value with its count, and the consistency findings that drive the cleaning
+    rules (repeated cases, totals that disagree with their flags, contradicted labels)."""
+    df = cases(spark, data_dir)
+    schema = profile.schema_profile(df)
+    counts = profile.value_counts(df, df.columns, keep_null=True)
+    per = counts.groupBy("column_name").agg(
+        F.count("value").alias("distinct_values"),
+        F.min_by(F.struct("value", "cases"), F.struct(
+            F.when(F.col("value").isNull(), F.lit(1)).otherwise(F.lit(0)), -F.col("cases"),
+            F.col("value"))).alias("__top"))
+    report = schema.join(per, "column_name", "left").select(
+        "position", "column_name", "data_type", "row_count", "non_null", "nulls", "distinct_values",
+        F.col("__top.value").alias("top_value"), F.col("__top.cases").alias("top_count"))
+    recon = reconcile_summary(total_reconcile(spark, data_dir))
+    repeats = repeated_entries(spark, data_dir).agg(F.count(F.lit(1)).alias("repeated_cases"))
+    contra = label_contradictions(spark, data_dir).agg(
+        F.coalesce(F.sum("cases"), F.lit(0)).alias("contradicted_labels"))
+    audit = (recon.select(F.lit("total_matches").alias("check"), F.col("matches").alias("value"))
+             .unionByName(recon.select(F.lit("total_mismatches").alias("check"), F.col("mismatches").alias("value")))
+             .unionByName(repeats.select(F.lit("repeated_cases").alias("check"), F.col("repeated_cases").alias("value")))
+             .unionByName(contra.select(F.lit("contradicted_labels").alias("check"),
+                                        F.col("contradicted_labels").alias("value"))))
+    audit = audit.select(F.lit(None).cast("int").alias("position"), F.col("check").alias("column_name"),
+                         F.lit("audit").alias("data_type"), F.lit(None).cast("long").alias("row_count"),
+                         F.col("value").cast("long").alias("non_null"), F.lit(None).cast("long").alias("nulls"),
+                         F.lit(None).cast("long").alias("distinct_values"),
+                         F.lit(None).cast("string").alias("top_value"), F.lit(None).cast("long").alias("top_count"))
+    return report.unionByName(audit)
