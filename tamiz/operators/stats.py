@@ -46,39 +46,110 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     return one.select(_stack(rows, ["column_name", "p", "value"]))
 
 
+def _pair_moments(names: list[str], by: str | None):
+    """Per-partition moments for every ordered pair, computed with NumPy on Arrow batches.
+
+    For columns a, b over rows where both are present: n, sum of a, sum of a^2, sum of a*b,
+    min and max of a. Values arrive centred on their global means, which keeps the
+    sums of squares free of cancellation.
+    """
+    k = len(names)
+
+    def moments(batches):
+        import numpy as np
+        import pandas as pd
+        acc: dict = {}
+        for pdf in batches:
+            groups = pdf.groupby(by, dropna=False, sort=False) if by else [(None, pdf)]
+            for g, part in groups:
+                x = part[names].to_numpy(dtype=float, na_value=np.nan)
+                m = ~np.isnan(x)
+                z = np.where(m, x, 0.0)
+                mf = m.astype(float)
+                stats = [mf.T @ mf, z.T @ mf, (z * z).T @ mf, z.T @ z]
+                lo = np.full((k, k), np.inf)
+                hi = np.full((k, k), -np.inf)
+                for j in range(k):
+                    sel = m[:, j]
+                    if sel.any():
+                        xs = np.where(m[sel], x[sel], np.nan)
+                        with np.errstate(all="ignore"):
+                            lo[:, j] = np.fmin(lo[:, j], np.nanmin(np.where(np.isnan(xs), np.inf, xs), axis=0))
+                            hi[:, j] = np.fmax(hi[:, j], np.nanmax(np.where(np.isnan(xs), -np.inf, xs), axis=0))
+                key = g if by else None
+                if key in acc:
+                    prev = acc[key]
+                    acc[key] = [prev[0] + stats[0], prev[1] + stats[1], prev[2] + stats[2],
+                                prev[3] + stats[3], np.fmin(prev[4], lo), np.fmax(prev[5], hi)]
+                else:
+                    acc[key] = stats + [lo, hi]
+        for key, (n, sa, saa, sab, lo, hi) in acc.items():
+            ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
+            out = {"i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "sa": sa.ravel(),
+                   "saa": saa.ravel(), "sab": sab.ravel(), "lo": lo.ravel(), "hi": hi.ravel()}
+            frame = pd.DataFrame(out)
+            if by:
+                frame.insert(0, by, key)
+            yield frame
+
+    return moments
+
+
 def correlation_pairs(df: DataFrame, exprs: dict[str, Column], missing: str = "pairwise",
                       ordered: bool = True, by: str | None = None,
                       diagonal: bool = True) -> DataFrame:
-    """Pearson correlation for every pair of variables in one aggregate.
+    """Pearson correlation for every pair of variables.
 
-    ``missing='pairwise'`` uses rows where both are non-null (``n_pairs`` counts them);
+    ``missing='pairwise'`` uses rows where both are present (``n_pairs`` counts them);
     ``'propagate'`` gives NULL for any pair touching a variable with a NULL anywhere.
-    Zero variance or fewer than two rows gives NULL. With ``by``, one set per group.
+    Zero variance or fewer than two rows gives NULL. With ``by``, one matrix per group.
+
+    Two scans: means (and NULL counts) per column, then per-partition moment matrices of
+    the centred values in NumPy, summed per (group, pair) by Spark. The work per row is
+    one k x k product, whatever the number of pairs.
     """
     names = list(exprs)
-    src = df.select(*([F.col(by)] if by else []), *[e.alias(n) for n, e in exprs.items()])
-    pairs = ([(a, a) for a in names] if diagonal else []) + list(combinations(names, 2))
-    aggs: list[Column] = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.count_if(both).alias(f"n{k}"), F.corr(a, b).alias(f"r{k}")]
+    k = len(names)
+    keys = [F.col(by)] if by else []
+    src = df.select(*keys, *[e.cast("double").alias(f"v{i}") for i, e in enumerate(exprs.values())])
+    first = src.agg(*[F.avg(f"v{i}").alias(f"m{i}") for i in range(k)],
+                    *[F.count_if(F.col(f"v{i}").isNull()).alias(f"z{i}") for i in range(k)]).first()
+    means = [first[f"m{i}"] or 0.0 for i in range(k)]
+    has_null = [first[f"z{i}"] > 0 for i in range(k)]
+    vnames = [f"v{i}" for i in range(k)]
+    centred = src.select(*keys, *[(F.col(v) - F.lit(mu)).alias(v) for v, mu in zip(vnames, means)])
+    schema = (f"`{by}` {dict(df.select(by).dtypes)[by]}, " if by else "") + \
+        "i int, j int, n double, sa double, saa double, sab double, lo double, hi double"
+    parts = centred.mapInPandas(_pair_moments(vnames, by), schema)
+    sums = parts.groupBy(*keys, "i", "j").agg(
+        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("saa").alias("saa"),
+        F.sum("sab").alias("sab"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    a = sums.alias("a")
+    b = sums.alias("b")
+    on = [F.col("a.i") == F.col("b.j"), F.col("a.j") == F.col("b.i")]
+    if by:
+        on.append(F.col(f"a.{by}").eqNullSafe(F.col(f"b.{by}")))
+    # ``sums`` has (groups x k^2) rows; the self-join pairs each entry with its transpose.
+    both = a.join(b, on, "inner")
+    n = F.col("a.n")
+    cov = F.col("a.sab") - F.col("a.sa") * F.col("b.sa") / n
+    va = F.col("a.saa") - F.col("a.sa") * F.col("a.sa") / n
+    vb = F.col("b.saa") - F.col("b.sa") * F.col("b.sa") / n
+    varies = (F.col("a.lo") < F.col("a.hi")) & (F.col("b.lo") < F.col("b.hi"))
+    r = F.when((n >= 2) & varies, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
+    r = F.when(F.col("a.i") == F.col("a.j"), F.when((n >= 2) & varies, F.lit(1.0))).otherwise(r)
     if missing == "propagate":
-        aggs += [F.count_if(F.col(n).isNull()).alias(f"nulls_{n}") for n in names]
-    grouped = src.groupBy(by) if by else src
-    one = grouped.agg(*aggs)
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        r = F.col(f"r{k}")
-        r = F.when(~F.isnan(r), r)
-        if missing == "propagate":
-            r = F.when((F.col(f"nulls_{a}") == 0) & (F.col(f"nulls_{b}") == 0), r)
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        rows.append((a, [F.lit(b), F.col(f"n{k}"), r]))
-        if ordered and a != b:
-            rows.append((b, [F.lit(a), F.col(f"n{k}"), r]))
-    keep = [F.col(by)] if by else []
-    return one.select(*keep, _stack(rows, ["var_a", "var_b", "n_pairs", "r"]))
+        nulls = F.array(*[F.lit(x) for x in has_null])
+        r = F.when(~nulls[F.col("a.i")] & ~nulls[F.col("a.j")], r)
+    label = F.array(*[F.lit(x) for x in names])
+    out = both.select(*([F.col(f"a.{by}").alias(by)] if by else []),
+                      F.col("a.i").alias("__i"), F.col("a.j").alias("__j"),
+                      label[F.col("a.i")].alias("var_a"), label[F.col("a.j")].alias("var_b"),
+                      n.cast("long").alias("n_pairs"), r.alias("r"))
+    keep = F.col("__i") != F.col("__j") if not diagonal else F.lit(True)
+    if not ordered:
+        keep = keep & (F.col("__i") <= F.col("__j"))
+    return out.where(keep).drop("__i", "__j")
 
 
 def equal_width_histogram(df: DataFrame, cols: Sequence[str], bins: int) -> DataFrame:

@@ -27,7 +27,8 @@ def _pairs(group_sql: str, where: str) -> str:
     for a, b in combinations(M.MEASURES, 2):
         parts.append(f"""SELECT {group_sql} AS "group", '{a}' AS var_a, '{b}' AS var_b,
   count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n_pairs,
-  CASE WHEN var_samp({a}) FILTER (WHERE {b} IS NOT NULL) > 0 AND var_samp({b}) FILTER (WHERE {a} IS NOT NULL) > 0
+  CASE WHEN min({a}) FILTER (WHERE {b} IS NOT NULL) < max({a}) FILTER (WHERE {b} IS NOT NULL)
+        AND min({b}) FILTER (WHERE {a} IS NOT NULL) < max({b}) FILTER (WHERE {a} IS NOT NULL)
        THEN corr({b}, {a}) END AS r
 FROM myopia_study {where}""")
     return " UNION ALL ".join(parts)

@@ -103,9 +103,10 @@ def correlation_sql(table: str, exprs: dict[str, str], propagate: bool = False,
     parts = []
     for a, b in pairs:
         xa, xb = exprs[a], exprs[b]
-        r = f"corr({xb}, {xa})" if a != b else f"CASE WHEN var_samp({xa}) > 0 THEN 1.0 END"
-        if a != b:
-            r = f"CASE WHEN var_samp({xa}) FILTER (WHERE {xb} IS NOT NULL) > 0 AND var_samp({xb}) FILTER (WHERE {xa} IS NOT NULL) > 0 THEN {r} END"
+        both = f"{xa} IS NOT NULL AND {xb} IS NOT NULL"
+        varies = (f"min({xa}) FILTER (WHERE {both}) < max({xa}) FILTER (WHERE {both}) AND "
+                  f"min({xb}) FILTER (WHERE {both}) < max({xb}) FILTER (WHERE {both})")
+        r = f"CASE WHEN {varies} THEN {'corr(' + xb + ', ' + xa + ')' if a != b else '1.0'} END"
         if propagate:
             r = f"CASE WHEN count(*) = count({xa}) AND count(*) = count({xb}) THEN {r} END"
         n = f", count(*) FILTER (WHERE {xa} IS NOT NULL AND {xb} IS NOT NULL) AS n_pairs" if with_n else ""
