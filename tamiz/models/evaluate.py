@@ -3,6 +3,8 @@ the area under them (ties counted half)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,19 +15,21 @@ def _div(a: Column, b: Column) -> Column:
     return F.when(b != 0, a.cast("double") / b)
 
 
-def confusion_metrics(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
-    """One row: tp, fn, fp, tn and accuracy, kappa, sensitivity, specificity, ppv, npv,
-    prevalence and balanced accuracy. ``actual`` and ``predicted`` are booleans (positive
-    is true). A zero denominator gives NULL."""
+def confusion_metrics(scored: DataFrame, actual: str, predicted: str,
+                      by: Sequence[str] = ()) -> DataFrame:
+    """One row (per ``by`` group): tp, fn, fp, tn and accuracy, kappa, sensitivity,
+    specificity, ppv, npv, prevalence and balanced accuracy. ``actual`` and ``predicted``
+    are booleans (positive is true). A zero denominator gives NULL."""
     a, p = F.col(actual), F.col(predicted)
-    c = scored.agg(F.count_if(a & p).alias("tp"), F.count_if(a & ~p).alias("fn"),
-                   F.count_if(~a & p).alias("fp"), F.count_if(~a & ~p).alias("tn"))
+    grouped = scored.groupBy(*by) if by else scored
+    c = grouped.agg(F.count_if(a & p).alias("tp"), F.count_if(a & ~p).alias("fn"),
+                    F.count_if(~a & p).alias("fp"), F.count_if(~a & ~p).alias("tn"))
     tp, fn, fp, tn = (F.col(x) for x in ("tp", "fn", "fp", "tn"))
     n = tp + fn + fp + tn
     acc = _div(tp + tn, n)
     pe = _div((tp + fp) * (tp + fn) + (fn + tn) * (fp + tn), n * n)
     sens, spec = _div(tp, tp + fn), _div(tn, tn + fp)
-    return c.select("tp", "fn", "fp", "tn", acc.alias("accuracy"),
+    return c.select(*by, "tp", "fn", "fp", "tn", acc.alias("accuracy"),
                     F.when(pe != 1, (acc - pe) / (F.lit(1.0) - pe)).alias("kappa"),
                     sens.alias("sensitivity"), spec.alias("specificity"),
                     _div(tp, tp + fp).alias("ppv"), _div(tn, tn + fn).alias("npv"),
@@ -43,47 +47,42 @@ def recall_f1(scored: DataFrame, actual: str, predicted: str) -> DataFrame:
                     _div(2 * tp, 2 * tp + fp + fn).alias("f1"))
 
 
-def _score_counts(scored: DataFrame, actual: str, score: str) -> DataFrame:
+def _score_counts(scored: DataFrame, actual: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Positives and negatives per distinct score, with running totals in score order."""
-    per = scored.groupBy(F.col(score).alias("t")).agg(
+    per = scored.groupBy(*by, F.col(score).alias("t")).agg(
         F.count_if(F.col(actual)).alias("pos"), F.count_if(~F.col(actual)).alias("neg"))
-    return running_totals(per, [F.col("t")], ["pos", "neg"])
+    return running_totals(per, [F.col("t")], ["pos", "neg"], group=by)
 
 
-def roc_curve(scored: DataFrame, actual: str, score: str) -> DataFrame:
+def roc_curve(scored: DataFrame, actual: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Sensitivity (score >= t) and specificity (score < t) at every distinct score t."""
-    cum = _score_counts(scored, actual, score)
-    tot = scored.agg(F.count_if(F.col(actual)).alias("P"), F.count_if(~F.col(actual)).alias("N")).first()
-    P, N = tot["P"], tot["N"]
-    return cum.select(F.col("t").alias("threshold"),
-                      ((F.lit(P) - F.col("pos_cum") + F.col("pos")) / F.lit(P)).alias("sensitivity"),
-                      ((F.col("neg_cum") - F.col("neg")) / F.lit(N)).alias("specificity"))
-
-
-def auc(scored: DataFrame, actual: str, score: str) -> DataFrame:
+    keys = list(by) or ["__all"]
+    if not by:
+        scored = scored.withColumn("__all", F.lit(0))
+    cum = _score_counts(scored, actual, score, keys)
+    # One row per group: the class totals every threshold is divided by.
+    tot = cum.groupBy(*keys).agg(F.sum("pos").alias("__P"), F.sum("neg").alias("__N"))
+    out = cum.join(F.broadcast(tot), keys, "inner")
+    return out.select(*by, F.col("t").alias("threshold"),
+                      ((F.col("__P") - F.col("pos_cum") + F.col("pos")) / F.col("__P")).alias("sensitivity"),
+                      ((F.col("neg_cum") - F.col("neg")) / F.col("__N")).alias("specificity"))
+
+
+def auc(scored: DataFrame, actual: str, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Probability that a positive outscores a negative, ties counting half."""
-    cum = _score_counts(scored, actual, score)
+    cum = _score_counts(scored, actual, score, by)
     below = F.col("neg_cum") - F.col("neg")
-    out = cum.agg(F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("__s"),
-                  F.sum("pos").alias("__p"), F.sum("neg").alias("__n"))
-    return out.select(_div(F.col("__s"), F.col("__p") * F.col("__n")).alias("auc"))
+    grouped = cum.groupBy(*by) if by else cum
+    out = grouped.agg(F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("__s"),
+                      F.sum("pos").alias("__p"), F.sum("neg").alias("__n"))
+    return out.select(*by, _div(F.col("__s"), F.col("__p") * F.col("__n")).alias("auc"))
 
 
 def compare_models(scored: DataFrame, model: str, actual: str, predicted: str, score: str
                    ) -> DataFrame:
     """One row per model: sensitivity, specificity, accuracy, kappa and AUC."""
-    models = [r[0] for r in scored.select(model).distinct().collect()]
-    out = None
-    for m in sorted(models):
-        part = scored.where(F.col(model) == m)
-        cm = confusion_metrics(part, actual, predicted).select(
-            "sensitivity", "specificity", "accuracy", "kappa")
-        a = auc(part, actual, score)
-        row = cm.first().asDict()
-        row["auc"] = a.first()["auc"]
-        row["model"] = m
-        frame = scored.sparkSession.createDataFrame(
-            [row], "sensitivity double, specificity double, accuracy double, kappa double, "
-                   "auc double, model string")
-        out = frame if out is None else out.unionByName(frame)
-    return out.select("model", "sensitivity", "specificity", "accuracy", "kappa", "auc")
+    cm = confusion_metrics(scored, actual, predicted, by=[model]).select(
+        model, "sensitivity", "specificity", "accuracy", "kappa")
+    a = auc(scored, actual, score, by=[model])
+    return cm.join(a, model, "inner").select(model, "sensitivity", "specificity", "accuracy",
+                                            "kappa", "auc")

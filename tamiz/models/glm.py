@@ -93,6 +93,14 @@ def fit_logistic(data: DataFrame, key: str, label: str, predictors: Sequence[str
                        se=se, deviance=float(deviance), null_deviance=float(null_dev), n=int(n))
 
 
+def fit_many(data: DataFrame, key: str, label: str, term_sets: Sequence[Sequence[str]],
+             threads: int = 8) -> list[LogisticFit]:
+    """Fit several models over the same (cached) rows as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(term_sets)))) as pool:
+        return list(pool.map(lambda t: fit_logistic(data, key, label, t), term_sets))
+
+
 COEF_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType()),
     T.StructField("std_error", T.DoubleType()), T.StructField("z_value", T.DoubleType()),
@@ -252,10 +260,9 @@ def backward_selection(data: DataFrame, key: str, label: str, predictors: Sequen
     best = fit_logistic(data, key, label, current)
     steps = [(0, None, best.aic, list(current))]
     while current:
-        trials = []
-        for i, term in enumerate(current):
-            rest = current[:i] + current[i + 1:]
-            trials.append((fit_logistic(data, key, label, rest), i, term))
+        subsets = [current[:i] + current[i + 1:] for i in range(len(current))]
+        fits = fit_many(data, key, label, subsets)
+        trials = [(f, i, term) for i, (f, term) in enumerate(zip(fits, current))]
         cand, i, term = min(trials, key=lambda t: (t[0].aic, t[1]))
         if cand.aic >= best.aic:
             break

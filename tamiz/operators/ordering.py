@@ -31,13 +31,14 @@ def _sorted_with_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
             .drop("__mid"))
 
 
-def _partition_offsets(tagged: DataFrame, sums: dict[str, Column]) -> DataFrame:
-    """Per partition, the totals of all earlier partitions (one row per partition)."""
-    per_part = tagged.groupBy(_PART).agg(*[e.alias(k) for k, e in sums.items()])
-    w = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: this window is bounded by the partition count, not the data.
-    return per_part.select(_PART, *[F.coalesce(F.sum(k).over(w), F.lit(0)).alias(f"__off_{k}")
-                                    for k in sums])
+def _partition_offsets(tagged: DataFrame, sums: dict[str, Column],
+                       group: Sequence[str] = ()) -> DataFrame:
+    """Per partition (and group), the totals of all earlier partitions: one row per
+    (partition, group), a table bounded by partitions x groups, not by the data."""
+    per_part = tagged.groupBy(_PART, *group).agg(*[e.alias(k) for k, e in sums.items()])
+    w = Window.partitionBy(*group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    return per_part.select(_PART, *group, *[F.coalesce(F.sum(k).over(w), F.lit(0)).alias(f"__off_{k}")
+                                            for k in sums])
 
 
 def sequence_number(df: DataFrame, order: Sequence[Column], name: str = "seq",
@@ -51,12 +52,12 @@ def sequence_number(df: DataFrame, order: Sequence[Column], name: str = "seq",
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], cols: Sequence[str],
-                   suffix: str = "_cum") -> DataFrame:
-    """Inclusive running sums of ``cols`` in the given global order."""
-    tagged = _sorted_with_positions(df, order)
-    offsets = _partition_offsets(tagged, {c: F.sum(c) for c in cols})
-    w = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
-    out = tagged.join(F.broadcast(offsets), _PART, "left")
+                   suffix: str = "_cum", group: Sequence[str] = ()) -> DataFrame:
+    """Inclusive running sums of ``cols`` in the given order, restarting per ``group``."""
+    tagged = _sorted_with_positions(df, [*[F.col(g) for g in group], *order])
+    offsets = _partition_offsets(tagged, {c: F.sum(c) for c in cols}, group)
+    w = Window.partitionBy(_PART, *group).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
+    out = tagged.join(F.broadcast(offsets), [_PART, *group], "left")
     out = out.withColumns({f"{c}{suffix}": F.col(f"__off_{c}") + F.sum(c).over(w) for c in cols})
     return out.drop(_PART, _POS, *[f"__off_{c}" for c in cols])
 

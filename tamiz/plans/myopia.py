@@ -101,7 +101,8 @@ def auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nested_fits(spark: SparkSession, data_dir: str) -> dict[str, glm.LogisticFit]:
     d = design(myopia(spark, data_dir)).persist()
-    return {m: glm.fit_logistic(d, KEY, "y", terms) for m, terms in NESTED.items()}
+    fits = glm.fit_many(d, KEY, "y", list(NESTED.values()))
+    return dict(zip(NESTED, fits))
 
 
 def deviance_table(spark: SparkSession, data_dir: str) -> DataFrame:
