@@ -278,8 +278,8 @@ def hosmer_lemeshow(scored: DataFrame, label: str = "__y", prob: str = "p", grou
                     ) -> DataFrame:
     """Observed against expected counts in groups cut at exact quantiles of the fitted
     probabilities; chi-square on groups - 2 degrees of freedom."""
-    probs = F.array(*[F.lit(i / groups) for i in range(groups + 1)])
-    cuts = scored.agg(F.percentile(F.col(prob), probs).alias("c")).first()["c"]
+    from tamiz.operators.quantiles import quantile_row
+    cuts = quantile_row(scored, [prob], [i / groups for i in range(groups + 1)])[prob]
     p = F.col(prob)
     g = F.when((p >= cuts[0]) & (p <= cuts[1]), F.lit(1))
     for i in range(2, groups + 1):

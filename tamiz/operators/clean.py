@@ -13,7 +13,8 @@ from tamiz.operators.joins import broadcast_if_small
 
 def exact_median(df: DataFrame, col: str) -> float | None:
     """Fit step: the exact median of the non-null values (mean of the two middle ones)."""
-    return df.agg(F.percentile(F.col(col), 0.5).alias("m")).first()["m"]
+    from tamiz.operators.quantiles import quantile_row
+    return quantile_row(df, [col], [0.5])[col][0]
 
 
 def impute_median(df: DataFrame, col: str, as_int: bool = False,
@@ -29,8 +30,9 @@ def impute_median(df: DataFrame, col: str, as_int: bool = False,
 
 def group_medians(df: DataFrame, col: str, by: str) -> DataFrame:
     """Fit step: the exact median of ``col`` per non-null ``by`` value."""
-    return (df.where(F.col(by).isNotNull()).groupBy(by)
-            .agg(F.percentile(F.col(col), 0.5).alias("__median")))
+    from tamiz.operators.quantiles import exact_quantiles
+    q = exact_quantiles(df.where(F.col(by).isNotNull()), [col], [0.5], by=[by])
+    return q.select(by, F.col("value").alias("__median"))
 
 
 def impute_group_median(df: DataFrame, col: str, by: str,

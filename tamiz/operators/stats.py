@@ -15,22 +15,24 @@ from tamiz.operators.profile import _stack
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample sd (NULL below two values), min, exact quartiles, max per column.
 
-    Quartiles use ``percentile`` (linear interpolation at p (n - 1)); it keeps a count per
-    distinct value of a column, which is small for ratings, ages and delays.
+    Moments come from one aggregate; quartiles (linear interpolation at p (n - 1)) from
+    ``exact_quantiles``, which stays exact and distributed for high-cardinality columns.
     """
+    from tamiz.operators.quantiles import exact_quantiles
     aggs: list[Column] = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"),
-                 F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"min{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}"),
-                 F.max(x).alias(f"max{i}")]
-    one = df.agg(*aggs)
-    rows = [(c, [F.col(f"n{i}"), F.col(f"mean{i}"), F.col(f"sd{i}"), F.col(f"min{i}"),
-                 F.col(f"q{i}")[0], F.col(f"q{i}")[1], F.col(f"q{i}")[2], F.col(f"max{i}")])
+                 F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
+    rows = [(c, [F.col(f"n{i}"), F.col(f"mean{i}"), F.col(f"sd{i}"), F.col(f"min{i}"), F.col(f"max{i}")])
             for i, c in enumerate(cols)]
-    return one.select(_stack(rows, ["column_name", "count", "mean", "std", "min", "q1", "median",
-                                    "q3", "max"]))
+    moments = df.agg(*aggs).select(_stack(rows, ["column_name", "count", "mean", "std", "min", "max"]))
+    q = exact_quantiles(df, cols, [0.25, 0.5, 0.75]).groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n)
+          for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
+    # Both sides hold one row per column.
+    out = moments.join(F.broadcast(q), "column_name", "left")
+    return out.select("column_name", "count", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
 def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
@@ -188,9 +190,9 @@ def box_stats(df: DataFrame, cols: Sequence[str], key: str | None = None
     Quartiles are fitted first (a few numbers per column); whiskers and outliers then take
     one more scan with the fences as literals.
     """
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = df.agg(*[F.percentile(F.col(c).cast("double"), probs).alias(c) for c in cols]).first()
-    quart = {c: q[c] for c in cols if q[c] is not None}
+    from tamiz.operators.quantiles import quantile_row
+    q = quantile_row(df, cols, [0.25, 0.5, 0.75])
+    quart = {c: q[c] for c in cols if q[c][0] is not None}
     fences = {c: (v[0] - 1.5 * (v[2] - v[0]), v[2] + 1.5 * (v[2] - v[0])) for c, v in quart.items()}
     aggs = []
     for c, (lo, hi) in fences.items():

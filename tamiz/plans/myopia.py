@@ -13,6 +13,7 @@ from tamiz.models.naive_bayes import fit_mixed_naive_bayes
 from tamiz.models.split import split_sizes, stratified_split
 from tamiz.operators import stats
 from tamiz.operators.clean import duplicate_counts
+from tamiz.operators.quantiles import exact_quantiles
 from tamiz.sources.tables import load
 
 TABLE = "myopia_study"
@@ -181,11 +182,13 @@ def kde(spark: SparkSession, data_dir: str, col: str = "spheq") -> DataFrame:
     df = myopia(spark, data_dir).where(F.col(col).isNotNull() & F.col(LABEL).isNotNull())
     rng = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     lo, hi = rng["lo"], rng["hi"]
-    per = df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(col).alias("sd"),
-                                F.percentile(col, F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
+    per = df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(col).alias("sd"))
+    quart: dict = {}
+    for r in exact_quantiles(df, [col], [0.25, 0.75], by=[LABEL]).collect():
+        quart.setdefault(r[LABEL], {})[r["p"]] = r["value"]
     params = {}
     for r in per.collect():
-        iqr = r["q"][1] - r["q"][0]
+        iqr = quart[r[LABEL]][0.75] - quart[r[LABEL]][0.25]
         spread = r["sd"] if iqr == 0 else min(r["sd"], iqr / 1.34)
         params[r[LABEL]] = (r["n"], 0.9 * spread * r["n"] ** -0.2)
     step = (hi - lo) / (KDE_POINTS - 1)

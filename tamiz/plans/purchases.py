@@ -47,16 +47,8 @@ def describe_all(df: DataFrame) -> DataFrame:
         F.min_by(F.struct("value", "cases"), F.struct(-F.col("cases"), F.col("value"))).alias("__top"))
     per_text = per_text.select("column_name", "tcount", "unique", F.col("__top.value").alias("top"),
                                F.col("__top.cases").alias("freq"))
-    aggs = []
-    for i, c in enumerate(numeric):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
-    num = df.agg(*aggs).select(profile._stack(
-        [(c, [F.col(f"n{i}"), F.col(f"m{i}"), F.col(f"s{i}"), F.col(f"lo{i}"), F.col(f"q{i}")[0],
-              F.col(f"q{i}")[1], F.col(f"q{i}")[2], F.col(f"hi{i}")]) for i, c in enumerate(numeric)],
-        ["column_name", "ncount", "mean", "std", "min", "q1", "median", "q3", "max"]))
+    from tamiz.operators.stats import describe_numeric
+    num = describe_numeric(df, numeric).withColumnRenamed("count", "ncount")
     names = df.columns
     base = df.sparkSession.createDataFrame([(c,) for c in names], "column_name string")
     out = base.join(per_text, "column_name", "left").join(num, "column_name", "left")
@@ -72,8 +64,8 @@ def describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_quartile_edges(df: DataFrame, col: str = "age") -> list[float]:
     """Fit step: exact interpolated 0, 25, 50, 75 and 100 percentiles."""
-    probs = F.array(*[F.lit(p) for p in (0.0, 0.25, 0.5, 0.75, 1.0)])
-    return list(df.agg(F.percentile(F.col(col).cast("double"), probs).alias("e")).first()["e"])
+    from tamiz.operators.quantiles import quantile_row
+    return quantile_row(df, [col], [0.0, 0.25, 0.5, 0.75, 1.0])[col]
 
 
 def prepare(raw: DataFrame) -> DataFrame:

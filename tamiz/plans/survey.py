@@ -192,22 +192,36 @@ def crosstab_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_rates(df: DataFrame, pairs: list[tuple[str, str]], value: str,
                names: tuple[str, str, str, str]) -> DataFrame:
-    """Count and mean of ``value`` per observed value combination of every column pair,
-    in one scan with grouping sets. A row with a NULL in a pair is left out of that pair."""
-    cols = sorted({c for p in pairs for c in p}, key=lambda c: [x for p in pairs for x in p].index(c))
-    sets = [list(p) for p in pairs]
-    grouped = df.groupingSets(sets, *cols).agg(
+    """Count and mean of ``value`` per observed value combination of every column pair, in
+    one scan with grouping sets. A row with a NULL in a pair is left out of that pair.
+
+    Each output row comes from one grouping set; its grouping id tells which pair, so the
+    pair's names and values are picked by one projection rather than a union per pair.
+    """
+    seen: list[str] = []
+    for p in pairs:
+        for c in p:
+            if c not in seen:
+                seen.append(c)
+    cols = seen
+    grouped = df.groupingSets([list(p) for p in pairs], *cols).agg(
         F.count(F.lit(1)).alias("respondents"), F.avg(value).alias("satisfaction_rate"),
         F.grouping_id(*cols).alias("__gid"))
-    out = None
-    for a, b in pairs:
-        gid = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in (a, b))
-        part = grouped.where((F.col("__gid") == gid) & F.col(a).isNotNull() & F.col(b).isNotNull())
-        part = part.select(F.lit(a).alias(names[0]), F.col(a).cast("string").alias(names[1]),
-                           F.lit(b).alias(names[2]), F.col(b).cast("string").alias(names[3]),
-                           "respondents", "satisfaction_rate")
-        out = part if out is None else out.unionByName(part)
-    return out
+    gid = F.col("__gid")
+
+    def pick(which: int, as_name: bool):
+        expr = None
+        for a, b in pairs:
+            g = sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in (a, b))
+            c = (a, b)[which]
+            v = F.lit(c) if as_name else F.col(c).cast("string")
+            expr = F.when(gid == g, v) if expr is None else expr.when(gid == g, v)
+        return expr
+
+    out = grouped.select(pick(0, True).alias(names[0]), pick(0, False).alias(names[1]),
+                         pick(1, True).alias(names[2]), pick(1, False).alias(names[3]),
+                         "respondents", "satisfaction_rate")
+    return out.where(F.col(names[1]).isNotNull() & F.col(names[3]).isNotNull())
 
 
 def segment_rates_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
