@@ -130,3 +130,17 @@ def test_validated_insert_order_and_reasons(spark):
     got = {r.request_id: r.outcome for r in out.collect()}
     assert got == {10: "missing_required", 11: "already_registered", 12: "already_registered",
                    13: "inserted", 14: "missing_required", 15: "inserted"}
+
+
+def test_column_operators(spark):
+    from tamiz.operators import columns as C
+    df = spark.createDataFrame([(1, "b", 5.0), (1, "a", None), (None, "c", 2.0), (None, "d", 1.0)],
+                               "k long, Name string, x double")
+    first = C.dedupe_by(df, ["k"], [F.col("Name")]).orderBy("Name").collect()
+    assert [(r.k, r.Name) for r in first] == [(1, "a"), (None, "c")]
+    assert C.snake_case_columns(df.withColumnRenamed("Name", "Full Name")).columns == ["k", "full_name", "x"]
+    assert C.select_where(df, prefix="N").columns == ["Name"]
+    lab = df.select(C.categorize([(F.col("x") > 4, "hi"), (F.col("x") > 1, "mid")], "lo").alias("c"))
+    assert [r.c for r in lab.collect()] == ["hi", "lo", "mid", "lo"]
+    up = C.update_where(df, F.col("x") > 1.5, {"x": F.lit(0.0)})
+    assert sorted(r.x for r in up.collect() if r.x is not None) == [0.0, 0.0, 1.0]
