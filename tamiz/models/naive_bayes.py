@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamiz.operators.profile import _stack
+from tamiz.operators.profile import stack_rows
 
 # Probability used in place of a zero frequency when scoring.
 ZERO_FLOOR = 0.001
@@ -69,7 +69,7 @@ def fit_mixed_naive_bayes(df: DataFrame, label: str, numeric: Sequence[str],
         rows.append(("mean", [F.lit(c), F.lit(None).cast("string"), F.col(f"mean_{c}")]))
         rows.append(("sd", [F.lit(c), F.lit(None).cast("string"), F.col(f"sd_{c}")]))
     cont = per.select(F.col(label).alias("class"),
-                      _stack(rows, ["statistic", "variable", "level", "value"]))
+                      stack_rows(rows, ["statistic", "variable", "level", "value"]))
     cat = None
     for c in categorical:
         counts = df.where(F.col(c).isNotNull()).groupBy(label, F.col(c).cast("string").alias("level")) \

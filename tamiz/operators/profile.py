@@ -26,7 +26,7 @@ def string_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
             if isinstance(f.dataType, T.StringType) and f.name not in exclude]
 
 
-def _stack(pairs: Sequence[tuple[str, Column | list[Column]]], names: Sequence[str]) -> Column:
+def stack_rows(pairs: Sequence[tuple[str, Column | list[Column]]], names: Sequence[str]) -> Column:
     """Generator turning one row of per-column values into one row per column.
 
     ``pairs`` holds (label, value or list of values); ``names`` names the label and values.
@@ -42,7 +42,7 @@ def _stack(pairs: Sequence[tuple[str, Column | list[Column]]], names: Sequence[s
 def long_text(df: DataFrame, cols: Sequence[str], name_col: str = "column_name",
               value_col: str = "value") -> DataFrame:
     """One row per (input row, column) with the value rendered as text (NULL kept)."""
-    return df.select(_stack([(c, F.col(c).cast("string")) for c in cols], [name_col, value_col]))
+    return df.select(stack_rows([(c, F.col(c).cast("string")) for c in cols], [name_col, value_col]))
 
 
 def schema_profile(df: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def schema_profile(df: DataFrame) -> DataFrame:
                     *[F.count(F.col(f.name)).alias(f"__nn{i}") for i, f in enumerate(fields)])
     rows = [(f.name, [F.lit(i + 1).cast("int"), F.lit(f.dataType.simpleString()),
                       F.col("__rows"), F.col(f"__nn{i}")]) for i, f in enumerate(fields)]
-    out = counts.select(_stack(rows, ["column_name", "position", "data_type", "row_count",
+    out = counts.select(stack_rows(rows, ["column_name", "position", "data_type", "row_count",
                                       "non_null"]))
     return out.select("position", "column_name", "data_type", "row_count", "non_null",
                       (F.col("row_count") - F.col("non_null")).alias("nulls"))

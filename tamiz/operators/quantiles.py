@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.operators.ordering import running_totals
-from tamiz.operators.profile import _stack
+from tamiz.operators.profile import stack_rows
 
 # Distinct values per group that one aggregation buffer may hold.
 IN_MEMORY_DISTINCT = 200_000
@@ -30,12 +30,12 @@ def _by_percentile(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                         for i, c in enumerate(cols)])
     rows = [(c, [F.lit(float(p)), F.col(f"q{i}")[j]])
             for i, c in enumerate(cols) for j, p in enumerate(probs)]
-    return one.select(*by, _stack(rows, ["column_name", "p", "value"]))
+    return one.select(*by, stack_rows(rows, ["column_name", "p", "value"]))
 
 
 def _by_ranks(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
               by: Sequence[str]) -> DataFrame:
-    long = df.select(*by, _stack([(c, F.col(c).cast("double")) for c in cols], ["column_name", "v"]))
+    long = df.select(*by, stack_rows([(c, F.col(c).cast("double")) for c in cols], ["column_name", "v"]))
     long = long.where(F.col("v").isNotNull())
     counts = long.groupBy(*by, "column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
     keys = [*by, "column_name"]

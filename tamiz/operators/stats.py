@@ -9,7 +9,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.operators.profile import _stack
+from tamiz.operators.profile import stack_rows
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -26,7 +26,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                  F.stddev_samp(x).alias(f"sd{i}"), F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
     rows = [(c, [F.col(f"n{i}"), F.col(f"mean{i}"), F.col(f"sd{i}"), F.col(f"min{i}"), F.col(f"max{i}")])
             for i, c in enumerate(cols)]
-    moments = df.agg(*aggs).select(_stack(rows, ["column_name", "count", "mean", "std", "min", "max"]))
+    moments = df.agg(*aggs).select(stack_rows(rows, ["column_name", "count", "mean", "std", "min", "max"]))
     q = exact_quantiles(df, cols, [0.25, 0.5, 0.75]).groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n)
           for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
@@ -45,7 +45,7 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                    for i, c in enumerate(cols)])
     rows = [(c, [F.lit(float(p)), F.col(f"a{i}")[j]])
             for i, c in enumerate(cols) for j, p in enumerate(probs)]
-    return one.select(_stack(rows, ["column_name", "p", "value"]))
+    return one.select(stack_rows(rows, ["column_name", "p", "value"]))
 
 
 def _pair_moments(names: list[str], by: str | None):
@@ -162,7 +162,7 @@ def equal_width_histogram(df: DataFrame, cols: Sequence[str], bins: int) -> Data
                                F.max(F.col(c).cast("double")).alias("hi")).alias(c)
                       for c in cols])
     lohi = ranges.first()
-    long = df.select(_stack([(c, F.col(c).cast("double")) for c in cols], ["variable", "v"]))
+    long = df.select(stack_rows([(c, F.col(c).cast("double")) for c in cols], ["variable", "v"]))
     long = long.where(F.col("v").isNotNull())
     lo_m = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(lohi[c]["lo"]))])
     hi_m = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(lohi[c]["hi"]))])
@@ -204,11 +204,11 @@ def box_stats(df: DataFrame, cols: Sequence[str], key: str | None = None
     rows = [(c, [F.lit(quart[c][0]), F.lit(quart[c][1]), F.lit(quart[c][2]),
                  F.lit(quart[c][2] - quart[c][0]), F.col(f"lw_{c}"), F.col(f"uw_{c}"),
                  F.col(f"out_{c}")]) for c in fences]
-    report = one.select(_stack(rows, ["variable", "q1", "median", "q3", "iqr", "lower_whisker",
+    report = one.select(stack_rows(rows, ["variable", "q1", "median", "q3", "iqr", "lower_whisker",
                                       "upper_whisker", "outliers"]))
     outliers = None
     if key is not None:
-        long = df.select(key, _stack([(c, F.col(c).cast("double")) for c in fences], ["variable", "v"]))
+        long = df.select(key, stack_rows([(c, F.col(c).cast("double")) for c in fences], ["variable", "v"]))
         lo_m = F.create_map(*[x for c in fences for x in (F.lit(c), F.lit(fences[c][0]))])
         hi_m = F.create_map(*[x for c in fences for x in (F.lit(c), F.lit(fences[c][1]))])
         outliers = long.where((F.col("v") < lo_m[F.col("variable")]) | (F.col("v") > hi_m[F.col("variable")])) \
@@ -229,4 +229,4 @@ def trend_lines(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
         ok = F.col(f"sxx{i}") > 0
         rows.append((x, [F.col(f"n{i}"), F.when(ok, F.col(f"b{i}")), F.when(ok, F.col(f"a{i}")),
                          F.when(ok, F.col(f"r{i}") * F.col(f"r{i}"))]))
-    return one.select(_stack(rows, ["variable", "n", "slope", "intercept", "r_squared"]))
+    return one.select(stack_rows(rows, ["variable", "n", "slope", "intercept", "r_squared"]))

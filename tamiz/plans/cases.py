@@ -14,7 +14,10 @@ from tamiz.functions.bands import cut, serial_to_date
 from tamiz.functions.text import (fold_tokens, is_decimal, lower_strip, parse_decimal, recode,
                                   replace_chars, spaces_to_blank, strip, to_flag)
 from tamiz.operators import profile
-from tamiz.operators.clean import impute_median
+from tamiz.operators.clean import exact_median, impute_median, repeated_rows
+from tamiz.operators.joins import broadcast_if_small
+from tamiz.plans.neighbourhoods import commune_dictionary, name_key
+from tamiz.session import run_dir
 from tamiz.operators.features import one_hot
 from tamiz.sources.tables import load
 
@@ -304,7 +307,6 @@ def indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases whose content repeats an earlier case, with the first case id of the group."""
-    from tamiz.operators.clean import repeated_rows
     df = cases(spark, data_dir)
     return repeated_rows(df, KEY, "first_case_id")
 
@@ -339,8 +341,6 @@ ZONE_MISSING = ["sin datos", "sin dato", "s/d", "nulo (sin dato)"]
 def zone_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commune of each case's neighbourhood from the JSON neighbourhood dictionary:
     'comuna_N' on an exact key match, 'desconocida' when unknown, else 'otra'."""
-    from tamiz.operators.joins import broadcast_if_small
-    from tamiz.plans.neighbourhoods import commune_dictionary, name_key
     df = cases(spark, data_dir).select(KEY, name_key("barrio").alias("__b"))
     d = commune_dictionary(spark, data_dir)
     joined = df.join(broadcast_if_small(d), F.col("__b") == F.col("__key"), "left")
@@ -360,7 +360,6 @@ def clean_records(df: DataFrame, median_age: float | None = None) -> DataFrame:
     """Every cleaning rule in one projection: location, clinical, intake and level text,
     dependants as int, ages imputed with the exact median, flags as 0/1, end dates repaired
     and the report label filled from evidence."""
-    from tamiz.operators.clean import exact_median
     m = exact_median(df, "edad") if median_age is None else median_age
     repaired, missing = repaired_label()
     other = {c: fold_tokens(strip(spaces_to_blank(F.lower(F.col(c)))), LEVEL_MISSING, "desconocido")
@@ -384,7 +383,6 @@ def clean_records(df: DataFrame, median_age: float | None = None) -> DataFrame:
 
 def records_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw case records and write the cleaned table for feature building."""
-    from tamiz.session import run_dir
     path = run_dir(spark, "case_records_clean")
     clean_records(cases(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)

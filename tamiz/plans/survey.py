@@ -135,7 +135,7 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
                       if c in numeric])
     rows = [(c, [F.col(f"sd_{c}") if c in numeric else F.lit(None).cast("double"),
                  F.col("__rows")]) for c in df.columns]
-    sd = totals.select(profile._stack(rows, ["column_name", "std", "__rows"]))
+    sd = totals.select(profile.stack_rows(rows, ["column_name", "std", "__rows"]))
     out = sd.join(F.broadcast(per_col), "column_name", "left")
     out = out.select("column_name", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
                      (F.coalesce("__top", F.lit(0)) / F.col("__rows")).alias("top_share"), "std")
