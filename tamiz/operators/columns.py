@@ -148,5 +148,3 @@ def update_where(table: DataFrame, predicate: Column, assignments: Mapping[str,
     return table.withColumns({c: F.when(hit, e).otherwise(F.col(c)) for c, e in assignments.items()})
 
 
-NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-                 T.DecimalType)

@@ -69,12 +69,10 @@ def value_counts(df: DataFrame, cols: Sequence[str], keep_null: bool = True) ->
 def frequency_table(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count and percent of all rows per stored value, NULL as its own level."""
     counts = value_counts(df, cols, keep_null=True)
-    # Per column the counts add up to the row count; one row per column, so the broadcast
-    # side is bounded by the column count.
-    totals = counts.groupBy("column_name").agg(F.sum("cases").alias("__total"))
-    return counts.join(F.broadcast(totals), "column_name").select(
-        "column_name", "value", "cases",
-        F.bround(F.col("cases") * 100.0 / F.col("__total"), 2).alias("percent"))
+    # Every column's counts add up to the row count: one scalar, fitted first.
+    total = df.count()
+    return counts.select("column_name", "value", "cases",
+                         F.bround(F.col("cases") * 100.0 / F.lit(total), 2).alias("percent"))
 
 
 def top_values(df: DataFrame, cols: Sequence[str], k: int) -> DataFrame:
