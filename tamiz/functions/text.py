@@ -85,3 +85,38 @@ def parse_decimal(c: str | Column, exponent: bool = False) -> Column:
 def to_flag(c: str | Column) -> Column:
     """Boolean truth as 0/1, missing as 0."""
     return F.coalesce(col_(c).cast("int"), F.lit(0))
+
+
+def to_number(c: str | Column, aliases: dict[str, float] | None = None) -> Column:
+    """Text to a number: stripped word aliases first (compared ignoring case, e.g. 'NO' -> 0),
+    then decimal literals; junk and NULL give NULL."""
+    v = strip(col_(c))
+    expr = None
+    for word, num in (aliases or {}).items():
+        hit = F.lower(v) == word.lower()
+        expr = F.when(hit, F.lit(float(num))) if expr is None else expr.when(hit, F.lit(float(num)))
+    number = parse_decimal(v, exponent=True)
+    return number if expr is None else expr.otherwise(number)
+
+
+# Text read as true or false by ``truth_flag``.
+TRUE_WORDS = ["true", "si", "sí", "yes", "1"]
+FALSE_WORDS = ["false", "no", "0"]
+
+
+def truth_flag(c: str | Column) -> Column:
+    """Boolean, numeric or text truth values as 0/1; missing and unknown text give 0."""
+    v = lower_strip(col_(c).cast("string"))
+    return F.when(v.isin(TRUE_WORDS), F.lit(1)).otherwise(F.lit(0))
+
+
+def is_informative(c: str | Column, negatives: Iterable[str]) -> Column:
+    """Present and, lower-cased and stripped, not one of the negative tokens."""
+    v = lower_strip(c)
+    return v.isNotNull() & ~v.isin([n.lower() for n in negatives])
+
+
+def impute_label(label: str | Column, evidence: Column, yes: str, no: str) -> Column:
+    """A missing label becomes ``yes`` when the evidence holds, else ``no``; recorded
+    labels never change."""
+    return F.coalesce(col_(label), F.when(F.coalesce(evidence, F.lit(False)), F.lit(yes)).otherwise(F.lit(no)))

@@ -148,3 +148,39 @@ def update_where(table: DataFrame, predicate: Column, assignments: Mapping[str,
     return table.withColumns({c: F.when(hit, e).otherwise(F.col(c)) for c, e in assignments.items()})
 
 
+
+
+def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """Keep rows where the predicate holds; a NULL predicate does not hold, so negations
+    of NULL comparisons never keep a row by accident."""
+    return df.where(F.coalesce(predicate, F.lit(False)))
+
+
+def dedupe(df: DataFrame) -> DataFrame:
+    """Drop exact repeats over all columns (NULLs equal)."""
+    return df.distinct()
+
+
+def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    return df.na.fill(dict(values))
+
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """Missing values per column and in total, in one scan."""
+    from tamiz.operators.profile import schema_profile
+    per = schema_profile(df).select("column_name", "nulls")
+    total = per.agg(F.sum("nulls").alias("nulls")).select(F.lit("__total__").alias("column_name"), "nulls")
+    return per.unionByName(total)
+
+
+def qcut(df: DataFrame, col: str, q: int, labels: Sequence[str] | None = None, out: str | None = None
+         ) -> DataFrame:
+    """Quantile bins: edges at exact interpolated quantiles, right-closed bins with the first
+    closed; duplicate edges are rejected as with ``pandas.qcut``."""
+    from tamiz.functions.bands import cut
+    from tamiz.operators.quantiles import quantile_row
+    edges = quantile_row(df, [col], [i / q for i in range(q + 1)])[col]
+    if len(set(edges)) != len(edges):
+        raise ValueError(f"{col}: duplicate quantile edges {edges}")
+    labels = list(labels) if labels is not None else list(range(1, q + 1))
+    return df.withColumn(out or f"{col}_bin", cut(col, edges, labels))

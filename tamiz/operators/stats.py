@@ -230,3 +230,55 @@ def trend_lines(df: DataFrame, y: str, xs: Sequence[str]) -> DataFrame:
         rows.append((x, [F.col(f"n{i}"), F.when(ok, F.col(f"b{i}")), F.when(ok, F.col(f"a{i}")),
                          F.when(ok, F.col(f"r{i}") * F.col(f"r{i}"))]))
     return one.select(stack_rows(rows, ["variable", "n", "slope", "intercept", "r_squared"]))
+
+
+# Beyond this many bandwidths a Gaussian kernel term is exactly zero in double precision.
+KDE_REACH = 40.0
+
+
+def gaussian_kde(df: DataFrame, col: str, by: str, points: int = 512) -> DataFrame:
+    """Gaussian kernel density of ``col`` per ``by`` class on a shared grid of ``points``
+    between the overall minimum and maximum, with the rule-of-thumb bandwidth
+    0.9 min(sd, IQR/1.34) n^-1/5 (sd when the IQR is 0).
+
+    Values are counted per distinct value first; each only reaches the grid points within
+    40 bandwidths, beyond which its kernel term is exactly zero in double precision, so the
+    result is exact and the work is bounded by distinct values x reachable points.
+    Returns (by, k, x, bandwidth, density).
+    """
+    import math
+
+    from tamiz.operators.quantiles import exact_quantiles
+    df = df.where(F.col(col).isNotNull() & F.col(by).isNotNull())
+    rng = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
+    lo, hi = rng["lo"], rng["hi"]
+    per = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(col).alias("sd"))
+    quart: dict = {}
+    for r in exact_quantiles(df, [col], [0.25, 0.75], by=[by]).collect():
+        quart.setdefault(r[by], {})[r["p"]] = r["value"]
+    params = {}
+    for r in per.collect():
+        iqr = quart[r[by]][0.75] - quart[r[by]][0.25]
+        spread = r["sd"] if iqr == 0 else min(r["sd"], iqr / 1.34)
+        params[r[by]] = (r["n"], 0.9 * spread * r["n"] ** -0.2)
+    step = (hi - lo) / (points - 1)
+    h_map = F.create_map(*[x for c, (_, h) in params.items() for x in (F.lit(c), F.lit(h))])
+    n_map = F.create_map(*[x for c, (n, _) in params.items() for x in (F.lit(c), F.lit(n))])
+    counts = df.groupBy(by, F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
+    h = h_map[F.col(by)]
+    if step > 0:
+        k_lo = F.greatest(F.lit(0), F.ceil((F.col("v") - KDE_REACH * h - lo) / step))
+        k_hi = F.least(F.lit(points - 1), F.floor((F.col("v") + KDE_REACH * h - lo) / step))
+    else:
+        k_lo, k_hi = F.lit(0), F.lit(points - 1)
+    near = counts.select(by, "v", "cnt", F.explode(F.sequence(k_lo.cast("int"), k_hi.cast("int"))).alias("k"))
+    x = F.lit(lo) + F.col("k") * F.lit(step)
+    z = (x - F.col("v")) / h
+    contrib = F.col("cnt") * F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
+    sums = near.groupBy(by, "k").agg(F.sum(contrib).alias("__s"))
+    grid = df.sparkSession.createDataFrame([(c,) for c in params], f"`{by}` string").select(
+        by, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("k"))
+    out = grid.join(sums, [by, "k"], "left")
+    return out.select(by, F.col("k").cast("int"), (F.lit(lo) + F.col("k") * F.lit(step)).alias("x"),
+                      h.alias("bandwidth"),
+                      (F.coalesce("__s", F.lit(0.0)) / (n_map[F.col(by)] * h)).alias("density"))

@@ -3,8 +3,6 @@ mixed naive Bayes, evaluation, distributions and a stratified train/test study."
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,6 @@ from tamiz.models.naive_bayes import fit_mixed_naive_bayes
 from tamiz.models.split import split_sizes, stratified_split
 from tamiz.operators import stats
 from tamiz.operators.clean import duplicate_counts
-from tamiz.operators.quantiles import exact_quantiles
 from tamiz.sources.tables import load
 
 TABLE = "myopia_study"
@@ -30,8 +27,6 @@ THRESHOLD = 0.5
 TRAIN_FRACTION = 0.7
 SPLIT_SEED = 666
 KDE_POINTS = 512
-# Beyond this many bandwidths a Gaussian kernel term is exactly zero in double precision.
-KDE_REACH = 40.0
 
 
 def myopia(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,46 +168,8 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kde(spark: SparkSession, data_dir: str, col: str = "spheq") -> DataFrame:
-    """Gaussian kernel density of ``col`` per class on a shared 512-point grid, with the
-    rule-of-thumb bandwidth 0.9 min(sd, IQR/1.34) n^-1/5 (sd when the IQR is 0).
-
-    Each distinct value only reaches the grid points within 40 bandwidths, beyond which its
-    kernel term is exactly zero in double precision, so the work is exact and bounded.
-    """
-    df = myopia(spark, data_dir).where(F.col(col).isNotNull() & F.col(LABEL).isNotNull())
-    rng = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    lo, hi = rng["lo"], rng["hi"]
-    per = df.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(col).alias("sd"))
-    quart: dict = {}
-    for r in exact_quantiles(df, [col], [0.25, 0.75], by=[LABEL]).collect():
-        quart.setdefault(r[LABEL], {})[r["p"]] = r["value"]
-    params = {}
-    for r in per.collect():
-        iqr = quart[r[LABEL]][0.75] - quart[r[LABEL]][0.25]
-        spread = r["sd"] if iqr == 0 else min(r["sd"], iqr / 1.34)
-        params[r[LABEL]] = (r["n"], 0.9 * spread * r["n"] ** -0.2)
-    step = (hi - lo) / (KDE_POINTS - 1)
-    h_map = F.create_map(*[x for c, (_, h) in params.items() for x in (F.lit(c), F.lit(h))])
-    n_map = F.create_map(*[x for c, (n, _) in params.items() for x in (F.lit(c), F.lit(n))])
-    counts = df.groupBy(LABEL, F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
-    h = h_map[F.col(LABEL)]
-    if step > 0:
-        k_lo = F.greatest(F.lit(0), F.ceil((F.col("v") - KDE_REACH * h - lo) / step))
-        k_hi = F.least(F.lit(KDE_POINTS - 1), F.floor((F.col("v") + KDE_REACH * h - lo) / step))
-    else:
-        k_lo, k_hi = F.lit(0), F.lit(KDE_POINTS - 1)
-    near = counts.select(LABEL, "v", "cnt", F.explode(F.sequence(k_lo.cast("int"), k_hi.cast("int")))
-                         .alias("k"))
-    x = F.lit(lo) + F.col("k") * F.lit(step)
-    z = (x - F.col("v")) / h
-    contrib = F.col("cnt") * F.exp(-z * z / 2) / math.sqrt(2 * math.pi)
-    sums = near.groupBy(LABEL, "k").agg(F.sum(contrib).alias("__s"))
-    grid = spark.createDataFrame([(c,) for c in params], f"{LABEL} string").select(
-        LABEL, F.explode(F.sequence(F.lit(0), F.lit(KDE_POINTS - 1))).alias("k"))
-    out = grid.join(sums, [LABEL, "k"], "left")
-    return out.select(LABEL, F.col("k").cast("int"), (F.lit(lo) + F.col("k") * F.lit(step)).alias("x"),
-                      h.alias("bandwidth"),
-                      (F.coalesce("__s", F.lit(0.0)) / (n_map[F.col(LABEL)] * h)).alias("density"))
+    """Gaussian kernel density of refraction per class on a shared 512-point grid."""
+    return stats.gaussian_kde(myopia(spark, data_dir), col, LABEL, KDE_POINTS)
 
 
 def pair_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,3 +144,25 @@ def test_column_operators(spark):
     assert [r.c for r in lab.collect()] == ["hi", "lo", "mid", "lo"]
     up = C.update_where(df, F.col("x") > 1.5, {"x": F.lit(0.0)})
     assert sorted(r.x for r in up.collect() if r.x is not None) == [0.0, 0.0, 1.0]
+
+
+def test_number_flag_label_helpers(spark):
+    from tamiz.functions.text import impute_label, is_informative, to_number, truth_flag
+    df = _col(spark, ["NO", "3", "x", None, " no ", "True", "Sí"])
+    out = df.select("i", to_number("v", {"no": 0}).alias("out"), truth_flag("v").alias("f"),
+                    is_informative("v", ["no", "x"]).alias("inf"),
+                    impute_label("v", F.col("v").isNull(), "si", "no").alias("lab")).orderBy("i").collect()
+    assert [r.out for r in out] == [0.0, 3.0, None, None, 0.0, None, None]
+    assert [r.f for r in out] == [0, 0, 0, 0, 0, 1, 1]
+    assert [r.inf for r in out] == [False, True, False, False, False, True, True]
+    assert out[3].lab == "si" and out[0].lab == "NO"
+
+
+def test_qcut_and_null_counts(spark):
+    from tamiz.operators.columns import null_counts, qcut
+    df = spark.createDataFrame([(i, float(i) if i % 4 else None) for i in range(1, 13)], "i int, x double")
+    b = qcut(df, "x", 3).orderBy("i").collect()
+    assert [r.x_bin for r in b if r.x is not None] == [1, 1, 1, 2, 2, 2, 3, 3, 3]
+    assert all(r.x_bin is None for r in b if r.x is None)
+    counts = {r.column_name: r.nulls for r in null_counts(df).collect()}
+    assert counts == {"i": 0, "x": 3, "__total__": 3}
