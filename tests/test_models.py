@@ -152,3 +152,16 @@ def test_classifier_study(spark):
     out = myopia.classifier_study(spark, folder).toPandas().set_index("model")
     assert set(out.index) == {"logistic_full", "logistic_step", "naive_bayes"}
     assert out.loc["logistic_full", "auc"] >= 0.75
+
+
+def test_classifier_diagnostics_reports(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rep = myopia.classifier_diagnostics(spark, folder)
+    assert rep["deviance"].count() == 2 and rep["aic"].count() == 2
+    assert rep["steps"].count() >= 1
+    hl = rep["hosmer_lemeshow"].toPandas()
+    assert hl["n"].sum() > 0
+    for name in ("leverage", "cooks"):
+        rep[name].collect()
+    if rep["vif"] is not None:
+        assert (rep["vif"].toPandas()["vif"] >= 1 - 1e-9).all()
