@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.llm import near_duplicates as near
-from tamiz.llm import packing, quality, repeated_passages, secrets, sharding, token_files
+from tamiz.llm import contamination, licences, packing, quality, repeated_passages, secrets, sharding
+from tamiz.llm import token_files, toxicity
 from tamiz.llm.texts import map_texts
 from tamiz.session import run_dir
 from tamiz.sources.tables import load
@@ -60,3 +61,28 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 35 words and more that stand elsewhere, too."""
     cut = repeated_passages.remove_repeated(load(spark, data_dir, "documents"), width=35)
     return cut.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence families named in every document, with the place of each notice."""
+    docs = load(spark, data_dir, "documents")
+    found = licences.find_licences(docs, licences.train_licences(docs))
+    return found.select(F.col("id").alias("doc_id"), F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that stands in it, exactly or edited."""
+    found = contamination.find_benchmark(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id").withColumnRenamed("item", "item_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids, by checksum, never enters the training."""
+    docs, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+
+    def held_out(name: str):
+        return F.crc32(F.col(name).cast("string").cast("binary")) % 5 == 0
+
+    model = toxicity.train(*toxicity.labelled_sample(docs, labels.where(~held_out("doc_id"))))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score", "predicted")
