@@ -156,15 +156,20 @@ def candidate_pairs(sets: DataFrame, similarity: float) -> tuple[DataFrame, Data
     return cut_lineage(pairs.distinct()), large
 
 
-def _stragglers(large: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of large nodes that may still join components: every member outside the node's
-    largest component against all members outside its own."""
-    members = large.join(labels, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-    sizes = members.groupBy("node", "root").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("node").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
-    apart = members.join(main, "node").where(F.col("root") != F.col("main"))
-    apart = apart.select("node", F.col("card").alias("one"), F.col("root").alias("own"))
-    return _pairs_between(members.withColumnRenamed("card", "two").join(apart, "node")
+def _stragglers(large: DataFrame, pairs: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
+    """Pairs among the members of large nodes that may still join components.
+
+    Candidate pairs tie the members of all nodes of a family of near copies together; within each
+    family, every member outside its largest component meets all members outside its own."""
+    family = components(pairs.select("a", "b")).withColumnRenamed("root", "family")
+    members = (large.select("set_key", "card").dropDuplicates(["set_key"]).join(family, "set_key")
+               .join(labels, "set_key", "left").withColumn("root", F.coalesce("root", "set_key")))
+    members = cut_lineage(members.select("family", "root", "card"))
+    sizes = members.groupBy("family", "root").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("family").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
+    apart = members.join(main, "family").where(F.col("root") != F.col("main"))
+    apart = apart.select("family", F.col("card").alias("one"), F.col("root").alias("own"))
+    return _pairs_between(members.withColumnRenamed("card", "two").join(apart, "family")
                           .where(F.col("root") != F.col("own")), similarity).distinct()
 
 
@@ -245,7 +250,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     links = _confirmed(forest, full, similarity)
     tested = forest
     for more in (lambda labels: pairs.select("a", "b"),
-                 lambda labels: _stragglers(large, labels, similarity).select("a", "b")):
+                 lambda labels: _stragglers(large, pairs, labels, similarity).select("a", "b")):
         labels = components(links)
         open_pairs = more(labels).join(tested, ["a", "b"], "left_anti")
         for side in "ab":
