@@ -73,7 +73,8 @@ def map_texts(docs: DataFrame, compute: Callable[[list[str | None]], Iterable],
 
     ``compute`` gets the texts of a batch and returns one sequence per field; ``fields`` are
     (name, Spark type) pairs."""
-    slim = docs.select(*[F.col(quoted(c)) for c in keep], F.col(quoted(text)).alias("__text"))
+    # Plain names inside: Arrow functions take no column whose name holds a dot.
+    slim = docs.select(*[F.col(quoted(c)).alias(f"keep{i}") for i, c in enumerate(keep)], F.col(quoted(text)).alias("text"))
     schema = T.StructType([*slim.schema.fields[:-1],
                            *[T.StructField(n, T._parse_datatype_string(t)) for n, t in fields]])
     kept = len(keep)
@@ -85,4 +86,4 @@ def map_texts(docs: DataFrame, compute: Callable[[list[str | None]], Iterable],
             columns = [pa.array(c, f.type) for c, f in zip(made, list(arrow)[kept:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *columns], schema=arrow)
 
-    return slim.mapInArrow(run, schema)
+    return slim.mapInArrow(run, schema).toDF(*keep, *[n for n, _ in fields])
