@@ -44,6 +44,7 @@ def cut(c: str | Column, edges: Sequence[float | Column], labels: Sequence[objec
 
 
 def serial_to_date(c: str | Column) -> Column:
-    """Spreadsheet day serial to a date: 1899-12-30 plus the integer part in days."""
+    """Spreadsheet day serial to a date: 1899-12-30 plus the integer part in days. Serials before
+    year 1 or after year 9999 give NULL."""
     c = col_(c)
-    return F.when(c.isNotNull(), F.date_add(F.lit("1899-12-30").cast("date"), F.floor(c).cast("int")))
+    return F.when(c.between(-693593, 2958465), F.date_add(F.lit("1899-12-30").cast("date"), F.floor(c).cast("int")))

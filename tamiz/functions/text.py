@@ -107,7 +107,7 @@ FALSE_WORDS = ["false", "no", "0"]
 def truth_flag(c: str | Column) -> Column:
     """Boolean, numeric or text truth values as 0/1; missing and unknown text give 0."""
     v = lower_strip(col_(c).cast("string"))
-    return F.when(v.isin(TRUE_WORDS), F.lit(1)).otherwise(F.lit(0))
+    return F.when(v.isin(TRUE_WORDS) | (v.try_cast("double") == 1), F.lit(1)).otherwise(F.lit(0))
 
 
 def is_informative(c: str | Column, negatives: Iterable[str]) -> Column:

@@ -1,107 +1,46 @@
 """Tail probabilities for test statistics, evaluated on the driver for aggregated values only
-(one number per coefficient, model or group)."""
+(one number per coefficient, model or group). Degrees of freedom are whole numbers, for which
+the tails are finite sums."""
 
 from __future__ import annotations
 
 import math
 
+# Above so many degrees of freedom Student's t is read off the normal distribution after a
+# change of variable that is exact to about 1 / df**2.
+LARGE_DF = 10_000
+
 
 def normal_two_sided(z: float) -> float:
     """P(|Z| >= |z|) for a standard normal Z."""
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _gamma_q(a: float, x: float) -> float:
-    """Regularised upper incomplete gamma Q(a, x), by series below a + 1, else a continued
-    fraction (modified Lentz)."""
-    if x <= 0:
-        return 1.0
-    gln = math.lgamma(a)
-    if x < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(10_000):
-            ap += 1.0
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * 1e-16:
-                break
-        return max(0.0, 1.0 - total * math.exp(-x + a * math.log(x) - gln))
-    tiny = 1e-300
-    b = x + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-x + a * math.log(x) - gln) * h
-
-
-def chi2_upper(x: float, df: float) -> float:
-    """P(X >= x) for a chi-square variable with ``df`` degrees of freedom."""
+def chi2_upper(x: float, df: int) -> float:
+    """P(X >= x) for a chi-square variable with ``df`` degrees of freedom: the chance that a
+    Poisson process of rate x/2 has fewer than df/2 events, in half steps when df is odd."""
     if df <= 0:
         return float("nan")
-    return _gamma_q(df / 2.0, x / 2.0)
-
-
-def _beta_cf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
-
-
-def beta_inc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta I_x(a, b)."""
     if x <= 0:
-        return 0.0
-    if x >= 1:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _beta_cf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _beta_cf(b, a, 1.0 - x) / b
-
-
-def t_two_sided(t: float, df: float) -> float:
-    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom."""
-    return beta_inc(df / 2.0, 0.5, df / (df + t * t))
-
-
-def f_upper(f: float, d1: float, d2: float) -> float:
-    """P(F >= f) for the F distribution with (d1, d2) degrees of freedom."""
-    if f <= 0:
         return 1.0
-    return beta_inc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
+    half, odd = x / 2.0, df % 2
+    powers = [k + odd / 2.0 for k in range(df // 2)]
+    tail = math.fsum(math.exp(k * math.log(half) - half - math.lgamma(k + 1.0)) for k in powers)
+    return min(1.0, tail + (math.erfc(math.sqrt(half)) if odd else 0.0))
+
+
+def t_two_sided(t: float, df: int) -> float:
+    """P(|T| >= |t|) for Student's t with ``df`` degrees of freedom, from the integral of a power
+    of the cosine over the angle whose tangent is t / sqrt(df)."""
+    if df > LARGE_DF:
+        return normal_two_sided(t * (1.0 - 1.0 / (4.0 * df)) / math.sqrt(1.0 + t * t / (2.0 * df)))
+    angle = math.atan(abs(t) / math.sqrt(df))
+    cosine, term, inside = math.cos(angle), math.sin(angle), 0.0
+    if df % 2:
+        term *= cosine
+    for k in range(2 + df % 2, df + 1, 2):
+        inside += term
+        term *= cosine * cosine * (k - 1) / k
+    if df % 2:
+        inside = (inside + angle) * 2.0 / math.pi
+    return max(0.0, 1.0 - inside)

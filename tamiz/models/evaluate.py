@@ -24,7 +24,8 @@ def confusion_metrics(scored: DataFrame, actual: str, predicted: str,
     grouped = scored.groupBy(*by) if by else scored
     c = grouped.agg(F.count_if(a & p).alias("tp"), F.count_if(a & ~p).alias("fn"),
                     F.count_if(~a & p).alias("fp"), F.count_if(~a & ~p).alias("tn"))
-    tp, fn, fp, tn = (F.col(x) for x in ("tp", "fn", "fp", "tn"))
+    # Doubles: products of counts overflow a bigint beyond some billion rows.
+    tp, fn, fp, tn = (F.col(x).cast("double") for x in ("tp", "fn", "fp", "tn"))
     n = tp + fn + fp + tn
     acc = _div(tp + tn, n)
     pe = _div((tp + fp) * (tp + fn) + (fn + tn) * (fp + tn), n * n)
@@ -73,9 +74,9 @@ def auc(scored: DataFrame, actual: str, score: str, by: Sequence[str] = ()) -> D
     cum = _score_counts(scored, actual, score, by)
     below = F.col("neg_cum") - F.col("neg")
     grouped = cum.groupBy(*by) if by else cum
-    out = grouped.agg(F.sum(F.col("pos") * (below + 0.5 * F.col("neg"))).alias("__s"),
+    out = grouped.agg(F.sum(F.col("pos").cast("double") * (below + 0.5 * F.col("neg"))).alias("__s"),
                       F.sum("pos").alias("__p"), F.sum("neg").alias("__n"))
-    return out.select(*by, _div(F.col("__s"), F.col("__p") * F.col("__n")).alias("auc"))
+    return out.select(*by, _div(F.col("__s"), F.col("__p").cast("double") * F.col("__n")).alias("auc"))
 
 
 def compare_models(scored: DataFrame, model: str, actual: str, predicted: str, score: str

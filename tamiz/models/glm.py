@@ -128,9 +128,11 @@ def odds_ratios(fit: LogisticFit, z: float = 1.959964) -> DataFrame:
 
 
 def fitted(fit: LogisticFit) -> DataFrame:
-    """Fitted rows with key, 0/1 label, predictors and probability ``p``."""
+    """Fitted rows with key, 0/1 label, predictors and probability ``p``, kept off exact 0 and 1
+    so that residuals of hopeless outliers stay finite."""
+    p = F.least(F.greatest(fit.probability(), F.lit(1e-15)), F.lit(1.0 - 1e-15))
     return fit.data.select(fit.key, F.col(fit.label).cast("double").alias("__y"),
-                           *fit.predictors).withColumn("p", fit.probability())
+                           *fit.predictors).withColumn("p", p)
 
 
 def weighted_gram(fit: LogisticFit) -> np.ndarray:

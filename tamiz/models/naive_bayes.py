@@ -41,7 +41,7 @@ class MixedNaiveBayes:
                 probs = s["prob"][c]
                 pairs = []
                 for lv, pr in probs.items():
-                    pairs += [F.lit(lv), F.lit(math.log(max(pr, ZERO_FLOOR)))]
+                    pairs += [F.lit(lv), F.lit(math.log(pr or ZERO_FLOOR))]
                 logp = F.try_element_at(F.create_map(*pairs), F.col(c)) if pairs else F.lit(None)
                 seen = F.col(c).isNotNull()
                 lp = lp + F.when(seen, F.coalesce(logp, F.lit(math.log(ZERO_FLOOR)))).otherwise(0.0)

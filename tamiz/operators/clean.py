@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.operators.joins import broadcast_if_small
 
 
 def exact_median(df: DataFrame, col: str) -> float | None:
@@ -40,7 +39,7 @@ def impute_group_median(df: DataFrame, col: str, by: str,
     """Fill NULLs of ``col`` with the exact median of its ``by`` group. A group without any
     value stays NULL, and rows whose group key is NULL keep their value."""
     medians = group_medians(df, col, by) if medians is None else medians
-    joined = df.join(broadcast_if_small(medians), by, "left")
+    joined = df.join(medians, by, "left")
     return joined.withColumn(col, F.coalesce(F.col(col), F.col("__median"))).drop("__median") \
         .select(*df.columns)
 

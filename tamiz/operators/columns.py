@@ -156,6 +156,12 @@ def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(F.coalesce(predicate, F.lit(False)))
 
 
+def drop_rows(df: DataFrame, predicate: Column) -> DataFrame:
+    """Drop the rows where the predicate holds. Rows for which it is NULL stay, so excluding
+    listed values keeps rows without a value."""
+    return df.where(~F.coalesce(predicate, F.lit(False)))
+
+
 def dedupe(df: DataFrame) -> DataFrame:
     """Drop exact repeats over all columns (NULLs equal)."""
     return df.distinct()

@@ -167,10 +167,13 @@ def equal_width_histogram(df: DataFrame, cols: Sequence[str], bins: int) -> Data
     lo_m = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(lohi[c]["lo"]))])
     hi_m = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(lohi[c]["hi"]))])
     lo, hi = lo_m[F.col("variable")], hi_m[F.col("variable")]
-    w = (hi - lo) / bins
-    raw = F.ceil((F.col("v") - lo) / w)
+    guess = F.least(F.greatest(F.ceil((F.col("v") - lo) / ((hi - lo) / bins)), F.lit(1)), F.lit(bins))
+    # Division may land a value beside its bin: compare it with the edges that are reported.
+    below = F.col("v") <= lo + (guess - 1) * (hi - lo) / bins
+    above = F.col("v") > lo + guess * (hi - lo) / bins
+    moved = guess - below.cast("int") + above.cast("int")
     b = F.when((hi == lo) | (F.col("v") == lo), F.lit(1)).otherwise(
-        F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
+        F.least(F.greatest(moved, F.lit(1)), F.lit(bins)))
     counts = long.groupBy("variable", b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("rows"))
     frame = [(c, lohi[c]["lo"], lohi[c]["hi"]) for c in cols if lohi[c]["lo"] is not None]
     names = df.sparkSession.createDataFrame(frame, "variable string, lo double, hi double")

@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tamiz.operators.joins import broadcast_if_small
 from tamiz.operators.ordering import sequence_number
 
 
@@ -58,7 +57,7 @@ def validated_insert(batch: DataFrame, snapshot: DataFrame, key: str, required:
     existing = snapshot.select(F.col(key).alias("__k")).distinct()
     missing = any_null(required)
     valid = batch.where(~missing)
-    fresh = valid.join(broadcast_if_small(existing), valid[key] == F.col("__k"), "left_anti")
+    fresh = valid.join(existing, valid[key] == F.col("__k"), "left_anti")
     order_struct = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)],
                             F.col(id_col).alias("__id"))
     winners = fresh.groupBy(key).agg(F.min(order_struct).alias("__first"))

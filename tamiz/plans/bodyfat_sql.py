@@ -14,7 +14,7 @@ HISTOGRAM_SQL = " UNION ALL ".join(f"""
 SELECT '{c}' AS variable, CAST(b AS INTEGER) AS bin, lo + (b - 1) * (hi - lo) / 30 AS bin_low,
   lo + b * (hi - lo) / 30 AS bin_high,
   (SELECT count(*) FROM body_measures WHERE {c} IS NOT NULL AND
-     (CASE WHEN hi = lo OR {c} = lo THEN 1 ELSE least(greatest(ceil(({c} - lo) / ((hi - lo) / 30)), 1), 30) END) = b) AS rows
+     (b = 1 OR {c} > lo + (b - 1) * (hi - lo) / 30) AND (b = 30 OR {c} <= lo + b * (hi - lo) / 30)) AS rows
 FROM (SELECT min({c}) AS lo, max({c}) AS hi FROM body_measures), range(1, 31) t(b)
 WHERE lo IS NOT NULL""" for c in B.VARIABLES)
 

@@ -15,7 +15,6 @@ from tamiz.functions.text import (fold_tokens, is_decimal, lower_strip, parse_de
                                   replace_chars, spaces_to_blank, strip, to_flag)
 from tamiz.operators import profile
 from tamiz.operators.clean import exact_median, impute_median, repeated_rows
-from tamiz.operators.joins import broadcast_if_small
 from tamiz.plans.neighbourhoods import commune_dictionary, name_key
 from tamiz.session import run_dir
 from tamiz.operators.features import one_hot
@@ -343,7 +342,7 @@ def zone_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     'comuna_N' on an exact key match, 'desconocida' when unknown, else 'otra'."""
     df = cases(spark, data_dir).select(KEY, name_key("barrio").alias("__b"))
     d = commune_dictionary(spark, data_dir)
-    joined = df.join(broadcast_if_small(d), F.col("__b") == F.col("__key"), "left")
+    joined = df.join(d, F.col("__b") == F.col("__key"), "left")
     zona = (F.when(F.col("__b").isNull() | F.col("__b").isin(ZONE_MISSING), F.lit("desconocida"))
             .when(F.col("__comuna").isNotNull(), F.concat(F.lit("comuna_"), F.col("__comuna").cast("string")))
             .otherwise(F.lit("otra")))

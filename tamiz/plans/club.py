@@ -139,7 +139,7 @@ def enrollment_forbidden_transitions(spark: SparkSession, data_dir: str) -> Data
     return forbidden(load(spark, data_dir, "enrollment_changes"), enrollments(spark, data_dir))
 
 
-def apply_status_batches(current: DataFrame, changes: DataFrame, max_rounds: int = 200
+def apply_status_batches(current: DataFrame, changes: DataFrame
                          ) -> tuple[DataFrame, DataFrame]:
     """Apply change batches (one per calendar date of ``changed_at``, in date order) with the
     lock rule: a batch is rejected whole when any change would move a matched row out of
@@ -149,7 +149,8 @@ def apply_status_batches(current: DataFrame, changes: DataFrame, max_rounds: int
     Whether a batch is applied depends on earlier decisions only through the keys it
     touches. The decisions are solved by fixed-point rounds over a table of at most one row
     per (key, date): each round recomputes every batch from the previous round's decisions,
-    and a stable assignment is the unique sequential one. Each round collects one row per
+    and a stable assignment is the unique sequential one. A round settles at least the first
+    open date, so rounds end after as many as there are dates, mostly much sooner. Each round collects one row per
     rejected date. Returns (new state, per-date report).
     """
     spark = current.sparkSession
@@ -180,14 +181,12 @@ def apply_status_batches(current: DataFrame, changes: DataFrame, max_rounds: int
         return x.withColumn("__violates", locked & F.col("__moves"))
 
     rejected: set = set()
-    for _ in range(max_rounds):
+    while True:
         x = evaluate(rejected)
         new = {r["__d"] for r in x.where("__violates").select("__d").distinct().collect()}
         if new == rejected:
             break
         rejected = new
-    else:
-        raise RuntimeError("batch decisions did not settle")
     x = cut_lineage(evaluate(rejected))
     final = x.where("__applied").groupBy(*ENROLLMENT_KEY).agg(
         F.max_by(F.col("__win"), F.col("__d")).alias("__final"))

@@ -243,7 +243,7 @@ def classifier_diagnostics(spark: SparkSession, data_dir: str, seed: int = SPLIT
     d_train = design(train).persist()
     full = glm.fit_logistic(d_train, KEY, "y", PREDICTORS)
     steps, step = glm.backward_selection(d_train, KEY, "y", PREDICTORS)
-    fits = {"logistic_full": full, "logistic_step": step}
+    fits = {"logistic_step": step, "logistic_full": full}
     return {"steps": steps, "deviance": glm.deviance_table(fits), "aic": glm.aic_table(fits),
             "hosmer_lemeshow": glm.hosmer_lemeshow(glm.fitted(step)),
             "vif": glm.vif(step) if len(step.predictors) > 1 else None,
