@@ -53,11 +53,27 @@ def paragraphs(text: str | None) -> list[tuple[int, str]]:
     return out
 
 
+def key_words(template: str, confirm: float) -> set[str]:
+    """Words of which at least one stands in any text that holds the share ``confirm`` of the
+    template's word pairs: the longest ones, until they touch more pairs than may be missing."""
+    found = _WORD.findall(template.lower())
+    pairs, chosen = list(zip(found, found[1:])), set()
+    for word in sorted(set(found), key=lambda w: (-len(w), w)):
+        if sum(bool(chosen & set(p)) for p in pairs) > (1 - confirm) * len(pairs):
+            break
+        chosen.add(word)
+    return chosen
+
+
+CONFIRM = 0.6
+
+
 class LicenceModel:
     """Weights per family, the least certainty that counts as known, and the templates' pairs."""
 
     def __init__(self, weights: np.ndarray, intercepts: np.ndarray, least: float = 0.5):
         self.weights, self.intercepts, self.least = weights, intercepts, least
+        self.keys = sorted(set().union(*(key_words(t, CONFIRM) for v in TEMPLATES.values() for t in v)))
         self.templates = {k: [set(window_hashes(_hashed(t), 2).tolist()) for t in v] for k, v in TEMPLATES.items()}
 
     def probabilities(self, words: np.ndarray) -> np.ndarray:
@@ -65,8 +81,15 @@ class LicenceModel:
         share = np.exp(margin - margin.max())
         return share / share.sum()
 
-    def match(self, paragraph: str, confirm: float = 0.6) -> tuple | None:
+    def possible(self, text: str) -> bool:
+        """False when no template can confirm a prediction for the text, which makes it unknown."""
+        text = text.lower()
+        return any(k in text for k in self.keys)
+
+    def match(self, paragraph: str) -> tuple | None:
         """(family, probability, template share) of a notice, or None for other text."""
+        if not self.possible(paragraph):
+            return None
         words = _hashed(paragraph)
         chance = self.probabilities(words)
         best = int(chance[1:].argmax()) + 1
@@ -74,7 +97,7 @@ class LicenceModel:
             return None
         pairs = set(window_hashes(words, 2).tolist())
         share = max(len(t & pairs) / len(t) for t in self.templates[FAMILIES[best]])
-        return (FAMILIES[best], float(chance[best]), share) if share >= confirm else None
+        return (FAMILIES[best], float(chance[best]), share) if share >= CONFIRM else None
 
 
 def train_licences(docs: DataFrame, text: str = "text", sample: int = 2000, seed: int = 11) -> LicenceModel:
@@ -118,7 +141,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
     names = ("family", "start", "end", "probability", "template_share")
 
     def notices(body):
-        for start, paragraph in paragraphs(body):
+        for start, paragraph in paragraphs(body) if body and model.possible(body) else ():
             if found := model.match(paragraph):
                 yield dict(zip(names, (found[0], start, start + len(paragraph), *found[1:])))
 
