@@ -8,8 +8,6 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,6 +98,26 @@ class LicenceModel:
         return (FAMILIES[best], float(chance[best]), share) if share >= CONFIRM else None
 
 
+def fit_softmax(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 150) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and intercepts of a multinomial logistic regression on sparse 0/1 rows, by full
+    gradient steps scaled with each weight's past gradients; families count alike."""
+    kinds, sizes = len(FAMILIES), np.array([len(r) for r in rows])
+    flat, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
+    truth = np.eye(kinds)[labels]
+    share = 1.0 / (np.bincount(labels, minlength=kinds)[labels] * kinds)
+    weights, intercepts = np.zeros((kinds, FEATURES)), np.zeros(kinds)
+    past = np.full((kinds, FEATURES), 1e-8)
+    for _ in range(rounds):
+        margin = np.stack([np.bincount(owner, w[flat], len(rows)) for w in weights], 1) + intercepts
+        chance = np.exp(margin - margin.max(axis=1, keepdims=True))
+        error = (chance / chance.sum(axis=1, keepdims=True) - truth) * share[:, None]
+        slope = np.stack([np.bincount(flat, e[owner], FEATURES) for e in error.T])
+        past += slope ** 2
+        weights -= 0.1 * slope / np.sqrt(past)
+        intercepts -= error.sum(axis=0)
+    return weights, intercepts
+
+
 def train_licences(docs: DataFrame, text: str = "text", sample: int = 2000, seed: int = 11) -> LicenceModel:
     """Fit on the templates, whole and with words missing or ordinary words around them, against
     paragraphs of at most ``sample`` documents as the unknown class.
@@ -112,20 +130,15 @@ def train_licences(docs: DataFrame, text: str = "text", sample: int = 2000, seed
     other = [p[:2000] for t in texts for _, p in paragraphs(t)[:3]] or ["no text"]
     notices = {" ".join(_WORD.findall(t.lower())) for v in TEMPLATES.values() for t in v}
     other = [p for p in other if not any(n in " ".join(_WORD.findall(p.lower())) for n in notices)] or ["no text"]
-    rows = [(0.0, _hashed(p)) for p in other[::2]]
+    rows = [(0, _hashed(p)) for p in other[::2]]
     for label, family in enumerate(FAMILIES[1:], 1):
         for template in TEMPLATES[family]:
             words = _hashed(template)
             for i in range(40):
                 part = words[rng.random(len(words)) > 0.1] if i else words
                 around = _hashed(other[rng.integers(len(other))])[:rng.integers(0, 6)]
-                rows.append((float(label), np.concatenate([part, around]) if i % 2 else part))
-    table = docs.sparkSession.createDataFrame(
-        [(y, Vectors.sparse(FEATURES, f.tolist(), [1.0] * len(f))) for y, w in rows for f in [features(w)]],
-        ["label", "features"]).coalesce(2).cache()
-    fit = LogisticRegression(family="multinomial", regParam=1e-3, standardization=False, maxIter=15).fit(table)
-    table.unpersist()
-    model = LicenceModel(fit.coefficientMatrix.toArray(), fit.interceptVector.toArray())
+                rows.append((label, np.concatenate([part, around]) if i % 2 else part))
+    model = LicenceModel(*fit_softmax([features(w) for _, w in rows], np.array([y for y, _ in rows])))
     held_out = [model.probabilities(_hashed(p))[1:].max() for p in other[1::2]]
     model.least = min(max([0.5, *held_out]), 0.9)
     return model
