@@ -25,6 +25,9 @@ BRANCHES = 2
 DEPTH = 4
 SMALL_NODE = 48
 SKETCH = 128
+#: Shingles in a block of full sets; a set counts ``SET_WEIGHT`` more, which bounds their number.
+BLOCK_WEIGHT = 1 << 16
+SET_WEIGHT = 128
 _LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(0, 1 << 32, SKETCH, np.uint32) | np.uint32(1)
@@ -156,21 +159,75 @@ def candidate_pairs(sets: DataFrame, similarity: float) -> tuple[DataFrame, Data
     return cut_lineage(pairs.distinct()), large
 
 
-def _stragglers(large: DataFrame, pairs: DataFrame, labels: DataFrame, similarity: float) -> DataFrame:
-    """Pairs among the members of large nodes that may still join components.
+def _links_across(one: list[np.ndarray], two: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of ``one`` and ``two`` reach the similarity, as a table of booleans.
+
+    Shared shingles are counted by products of 0/1 matrices, some thousand shingles at a time."""
+    flat = [np.concatenate(sets) for sets in (one, two)]
+    sizes = [np.array([len(s) for s in sets]) for sets in (one, two)]
+    shared, both = np.intersect1d(*flat), np.zeros((len(one), len(two)), np.int64)
+    cells = []
+    for values, size in zip(flat, sizes):
+        owner, known = np.repeat(np.arange(len(size)), size), np.isin(values, shared)
+        place = np.searchsorted(shared, values[known])
+        order = np.argsort(place, kind="stable")
+        cells.append((owner[known][order], place[order]))
+    for at in range(0, len(shared), 4096):
+        tables = []
+        for (owner, place), size in zip(cells, sizes):
+            low, high = np.searchsorted(place, [at, at + 4096])
+            table = np.zeros((len(size), 4096), np.float32)
+            table[owner[low:high], place[low:high] - at] = 1
+            tables.append(table)
+        both += (tables[0] @ tables[1].T).astype(np.int64)
+    return 100 * both >= percent * (sizes[0][:, None] + sizes[1] - both)
+
+
+def _stragglers(large: DataFrame, pairs: DataFrame, labels: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) among the members of large nodes that join components.
 
     Candidate pairs tie the members of all nodes of a family of near copies together; within each
-    family, every member outside its largest component meets all members outside its own."""
+    family, every member outside its largest component meets all members outside its own. Both
+    sides are dealt into blocks of bounded size, and a task compares two blocks on their full
+    sets, so no pair is ever shuffled. One link for each two components of a block pair is kept."""
+    percent = round(100 * similarity)
     family = components(pairs.select("a", "b")).withColumnRenamed("root", "family")
-    members = (large.select("set_key", "card").dropDuplicates(["set_key"]).join(family, "set_key")
-               .join(labels, "set_key", "left").withColumn("root", F.coalesce("root", "set_key")))
-    members = cut_lineage(members.select("family", "root", "card"))
-    sizes = members.groupBy("family", "root").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("family").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
-    apart = members.join(main, "family").where(F.col("root") != F.col("main"))
-    apart = apart.select("family", F.col("card").alias("one"), F.col("root").alias("own"))
-    return _pairs_between(members.withColumnRenamed("card", "two").join(apart, "family")
-                          .where(F.col("root") != F.col("own")), similarity).distinct()
+    members = (large.select("set_key").distinct().join(family, "set_key").join(labels, "set_key", "left")
+               .join(full, "set_key").withColumn("root", F.coalesce("root", "set_key")))
+    members = cut_lineage(members.select("family", "root", "set_key", "shingles"))
+    weight = F.octet_length("shingles") / 8 + SET_WEIGHT
+    sizes = members.groupBy("family", "root").agg(F.sum(weight).alias("weight"))
+    sizes = sizes.groupBy("family").agg(F.max_by("root", F.struct("weight", "root")).alias("main"),
+                                        F.sum("weight").alias("all"), F.max("weight").alias("most"))
+    sizes = sizes.where(F.col("all") > F.col("most")).select(
+        "family", "main", F.ceil(F.col("all") / BLOCK_WEIGHT).alias("columns"),
+        F.ceil((F.col("all") - F.col("most")) / BLOCK_WEIGHT).alias("rows"))
+    placed = members.join(sizes, "family")
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        """Every set once for each block of the other side."""
+        one = side.withColumn(f"{own}_block", F.pmod(F.xxhash64("set_key"), own))
+        return one.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))).select(
+            "family", "rows_block", "columns_block", F.lit(own == "rows").alias("apart"), "root", "set_key", "shingles")
+
+    def link(group: pa.Table) -> pa.Table:
+        sides = []
+        for apart in (True, False):
+            side = group.filter(pa.array([x == apart for x in group["apart"].to_pylist()]))
+            sides.append([side[c].to_pylist() for c in ("root", "set_key", "shingles")])
+        found = {}
+        if sides[0][0] and sides[1][0]:
+            near = _links_across(*[[np.frombuffer(s, np.uint64) for s in side[2]] for side in sides], percent)
+            for i, j in zip(*np.nonzero(near)):
+                roots = sides[0][0][i], sides[1][0][j]
+                if roots[0] != roots[1]:
+                    found.setdefault(roots, sorted((sides[0][1][i], sides[1][1][j])))
+        return pa.table({"a": pa.array([x[0] for x in found.values()], pa.binary()),
+                         "b": pa.array([x[1] for x in found.values()], pa.binary())})
+
+    blocks = dealt(placed.where(F.col("root") != F.col("main")), "rows", "columns").unionByName(
+        dealt(placed, "columns", "rows"))
+    return cut_lineage(blocks.groupBy("family", "rows_block", "columns_block").applyInArrow(link, "a binary, b binary"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -245,20 +302,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).union(large.select("set_key")).distinct()
     full = _full_sets(docs, sets, ends, width, id_col, text)
     # First one link per set, to its most similar partner: this joins most of every component.
-    # What still lies in different components is then confirmed pair by pair.
+    # Pairs that still lie in different components are then confirmed one by one, and what large
+    # nodes left uncompared block by block.
     forest = pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a")).select("a", "b")
     links = _confirmed(forest, full, similarity)
-    tested = forest
-    for more in (lambda labels: pairs.select("a", "b"),
-                 lambda labels: _stragglers(large, pairs, labels, similarity).select("a", "b")):
-        labels = components(links)
-        open_pairs = more(labels).join(tested, ["a", "b"], "left_anti")
-        for side in "ab":
-            open_pairs = open_pairs.join(labels.toDF(side, f"root_{side}"), side, "left")
-        open_pairs = open_pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-        open_pairs = cut_lineage(open_pairs)
-        tested = tested.union(open_pairs)
-        links = links.union(_confirmed(open_pairs, full, similarity))
+    labels = components(links)
+    open_pairs = pairs.select("a", "b").join(forest, ["a", "b"], "left_anti")
+    for side in "ab":
+        open_pairs = open_pairs.join(labels.toDF(side, f"root_{side}"), side, "left")
+    open_pairs = open_pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
+    links = links.union(_confirmed(cut_lineage(open_pairs), full, similarity))
+    links = links.union(_stragglers(large, pairs, components(links), full, similarity))
     roots = sets.select("set_key", "id").join(components(links), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     least = roots.groupBy("root").agg(F.min("id").alias("component_id"))
     named = roots.join(least, "root").select("set_key", "component_id")

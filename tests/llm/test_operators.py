@@ -174,6 +174,34 @@ def test_large_family_of_near_copies_stays_together(spark):
     assert {r["component_id"] for r in got.collect()} == {0}
 
 
+def test_family_around_the_threshold(spark):
+    """Copies with one to nine changed words: some pairs reach the similarity, others just miss it."""
+    base, dice, texts = (BASE[0] + " " + BASE[1]).split(), np.random.default_rng(8), []
+    for i in range(220):
+        copy = list(base)
+        for j, at in enumerate(dice.choice(len(base), 1 + i % 9, replace=False)):
+            copy[at] = f"changed{i}x{j}"
+        texts.append((i, " ".join(copy)))
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in (t.split() for _, t in texts)]
+    root = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if root[i] != root[j] and 100 * len(a & sets[j]) >= 85 * len(a | sets[j]):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 3, 0.85)
+    assert {r["id"]: r["component_id"] for r in got.collect()} == dict(enumerate(root))
+    assert 1 < len(set(root)) < len(root)
+
+
+def test_block_comparison_equals_set_arithmetic():
+    dice = np.random.default_rng(5)
+    one, two = ([np.unique(dice.integers(0, 9000, dice.integers(1, 9000)).astype(np.uint64)) for _ in range(12)] for _ in "ab")
+    two[:4] = [s[:-(len(s) // 20) or None] for s in one[:4]]
+    expected = [[100 * len({*a} & {*b}) >= 50 * len({*a} | {*b}) for b in two] for a in one]
+    assert near_duplicates._links_across(one, two, 50).tolist() == expected
+
+
 def test_repeated_passages(docs, none):
     rows, width = rows_of(docs), 20
     counts = Counter(tuple(w[i:i + width]) for _, t in rows for w in [WORD.findall(t or "")] for i in range(len(w) - width + 1))
