@@ -233,7 +233,8 @@ def _stragglers(large: DataFrame, pairs: DataFrame, labels: DataFrame, full: Dat
 def components(links: DataFrame) -> DataFrame:
     """(set_key, root) for every end of a link (a, b): connected components by alternating
     large-star and small-star steps, whose number grows with the logarithm of the longest path."""
-    edges = cut_lineage(links.select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("m")).distinct())
+    edges = cut_lineage(links.toDF("a", "b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("m"))
+                        .where("v != m").distinct())
     state = None
     while True:
         print_of = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "m").cast("decimal(38,0)"))).first()
@@ -244,7 +245,7 @@ def components(links: DataFrame) -> DataFrame:
         # Large star: every vertex hands its larger neighbours to the smallest vertex around it.
         both = edges.union(edges.select("m", "v")).toDF("u", "v")
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        star = both.where(F.col("v") > F.col("u")).join(least, "u").select("v", "m").distinct()
+        star = both.where(F.col("v") > F.col("u")).join(least, "u").select("v", "m")
         # Small star: every vertex hands its smaller neighbours, and itself, to the smallest.
         least = star.groupBy("v").agg(F.min("m").alias("least"))
         star = star.join(least, "v")
@@ -305,15 +306,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     # Pairs that still lie in different components are then confirmed one by one, and what large
     # nodes left uncompared block by block.
     forest = pairs.groupBy("b").agg(F.max_by("a", F.struct("agree", "a")).alias("a")).select("a", "b")
-    links = _confirmed(forest, full, similarity)
-    labels = components(links)
+    labels = components(_confirmed(forest, full, similarity))
     open_pairs = pairs.select("a", "b").join(forest, ["a", "b"], "left_anti")
     for side in "ab":
         open_pairs = open_pairs.join(labels.toDF(side, f"root_{side}"), side, "left")
     open_pairs = open_pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    links = links.union(_confirmed(cut_lineage(open_pairs), full, similarity))
-    links = links.union(_stragglers(large, pairs, components(links), full, similarity))
-    roots = sets.select("set_key", "id").join(components(links), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
+    # Each step goes on from the components of the one before, which take fewer rounds than links.
+    labels = components(labels.union(_confirmed(cut_lineage(open_pairs), full, similarity)))
+    labels = components(labels.union(_stragglers(large, pairs, labels, full, similarity)))
+    roots = sets.select("set_key", "id").join(labels, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     least = roots.groupBy("root").agg(F.min("id").alias("component_id"))
     named = roots.join(least, "root").select("set_key", "component_id")
     out = sketches.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
