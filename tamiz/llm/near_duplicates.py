@@ -131,10 +131,12 @@ def _pairs_between(pairs: DataFrame, similarity: float) -> DataFrame:
 
 
 def candidate_pairs(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs (a, b, agree) from all trees, and the members of nodes that stayed large.
+    """Distinct pairs (a, b, agree) from all trees, and ties (a, b) from the pivot of every node that
+    stayed large to all its members, the pivot included.
 
-    A node that is still large after ``DEPTH`` levels holds near copies of each other. Here its
-    members meet only one pivot; ``_stragglers`` compares those that this leaves apart."""
+    A node that is still large after ``DEPTH`` levels mostly holds near copies of each other. Here its
+    members meet only the pivot; ``_stragglers`` compares those that this leaves apart. Ties say
+    nothing about similarity: two members may be alike though neither is like the pivot."""
     nodes = sets.select("set_key", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
     nodes = nodes.select(F.xxhash64("tree", "token").alias("node"), "set_key")
     found = []
@@ -153,10 +155,11 @@ def candidate_pairs(sets: DataFrame, similarity: float) -> tuple[DataFrame, Data
         nodes = branches.select(F.xxhash64("node", "branch", F.element_at("tokens", position)).alias("node"), "set_key")
     large = large.join(sets.select("set_key", "card"), "set_key")
     pivots = large.groupBy("node").agg(F.min_by("card", F.xxhash64("node", "set_key")).alias("one"))
-    found.append(_pairs_between(large.join(pivots, "node").withColumnRenamed("card", "two")
-                                .where(F.col("one") != F.col("two")), similarity))
+    met = large.join(pivots, "node").withColumnRenamed("card", "two")
+    found.append(_pairs_between(met.where(F.col("one") != F.col("two")), similarity))
     pairs = reduce(DataFrame.unionByName, found)
-    return cut_lineage(pairs.distinct()), large
+    ties = met.select(F.substring("one", 1, 16).alias("a"), F.col("set_key").alias("b")).distinct()
+    return cut_lineage(pairs.distinct()), cut_lineage(ties)
 
 
 def _links_across(one: list[np.ndarray], two: list[np.ndarray], percent: int) -> np.ndarray:
@@ -183,16 +186,16 @@ def _links_across(one: list[np.ndarray], two: list[np.ndarray], percent: int) ->
     return 100 * both >= percent * (sizes[0][:, None] + sizes[1] - both)
 
 
-def _stragglers(large: DataFrame, pairs: DataFrame, labels: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
+def _stragglers(ties: DataFrame, pairs: DataFrame, labels: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) among the members of large nodes that join components.
 
-    Candidate pairs tie the members of all nodes of a family of near copies together; within each
+    Ties and candidate pairs hold the members of all nodes of a family together; within each
     family, every member outside its largest component meets all members outside its own. Both
     sides are dealt into blocks of bounded size, and a task compares two blocks on their full
     sets, so no pair is ever shuffled. One link for each two components of a block pair is kept."""
     percent = round(100 * similarity)
-    family = components(pairs.select("a", "b")).withColumnRenamed("root", "family")
-    members = (large.select("set_key").distinct().join(family, "set_key").join(labels, "set_key", "left")
+    family = components(ties.union(pairs.select("a", "b"))).withColumnRenamed("root", "family")
+    members = (ties.select(F.col("b").alias("set_key")).distinct().join(family, "set_key").join(labels, "set_key", "left")
                .join(full, "set_key").withColumn("root", F.coalesce("root", "set_key")))
     members = cut_lineage(members.select("family", "root", "set_key", "shingles"))
     weight = F.octet_length("shingles") / 8 + SET_WEIGHT
@@ -299,8 +302,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     sketches = cut_lineage(shingle_sketches(docs, width, id_col, text))
     sets = cut_lineage(sketches.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("id").alias("id"), F.first("tokens").alias("tokens"), F.first("card").alias("card")))
-    pairs, large = candidate_pairs(sets, similarity)
-    ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).union(large.select("set_key")).distinct()
+    pairs, ties = candidate_pairs(sets, similarity)
+    ends = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).union(ties.select("b")).distinct()
     full = _full_sets(docs, sets, ends, width, id_col, text)
     # First one link per set, to its most similar partner: this joins most of every component.
     # Pairs that still lie in different components are then confirmed one by one, and what large
@@ -313,7 +316,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8,
     open_pairs = open_pairs.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
     # Each step goes on from the components of the one before, which take fewer rounds than links.
     labels = components(labels.union(_confirmed(cut_lineage(open_pairs), full, similarity)))
-    labels = components(labels.union(_stragglers(large, pairs, labels, full, similarity)))
+    labels = components(labels.union(_stragglers(ties, pairs, labels, full, similarity)))
     roots = sets.select("set_key", "id").join(labels, "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     least = roots.groupBy("root").agg(F.min("id").alias("component_id"))
     named = roots.join(least, "root").select("set_key", "component_id")

@@ -194,6 +194,33 @@ def test_family_around_the_threshold(spark):
     assert 1 < len(set(root)) < len(root)
 
 
+def test_shortened_copies_beside_a_large_family(spark):
+    """Two near copies of each other, both too short to be near copies of the family around them."""
+    dice = np.random.default_rng(4)
+    base = [f"{w}{i}" for i, w in enumerate(dice.choice(VOCABULARY, 600))]
+
+    def changed(words, n, mark):
+        copy = list(words)
+        for at in dice.choice(len(copy) // 3, n, replace=False):
+            copy[3 * at] = f"{mark}x{at}"
+        return " ".join(copy)
+
+    texts = [changed(base, 1, f"family{i}") for i in range(400)]
+    # The parts left out hold no minwise token of the family, so the copies share all its nodes.
+    tokens, _ = near_duplicates.sketch(near_duplicates.shingle_set(" ".join(base), 3))
+    places = [i for i in range(598) if near_duplicates.shingle_set(" ".join(base[i:i + 3]), 3).view(np.int64)[0] in tokens]
+    free = [j for j in range(30) if not any(20 * j - 2 <= i < 20 * j + 20 for i in places)]
+    for i in range(4):
+        gone = set(dice.choice(free, 5, replace=False))
+        short = [w for j, w in enumerate(base) if j // 20 not in gone]
+        texts += [" ".join(short), changed(short, 12, f"short{i}")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs, 3, 0.85).collect()}
+    assert {got[i] for i in range(400)} == {0}
+    assert [i for i in range(400, 408, 2) if got[i] != got[i + 1]] == []
+    assert all(got[i] for i in range(400, 408))
+
+
 def test_block_comparison_equals_set_arithmetic():
     dice = np.random.default_rng(5)
     one, two = ([np.unique(dice.integers(0, 9000, dice.integers(1, 9000)).astype(np.uint64)) for _ in range(12)] for _ in "ab")
