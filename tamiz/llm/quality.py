@@ -14,6 +14,8 @@ from tamiz.llm.texts import covered, hashes, map_texts, quoted, window_hashes, w
 SYMBOLS = b"#*$%&|<>"
 SPACES = " \t\n\r\x0b\x0c"
 REPEAT_WINDOW = 8
+#: Hard-wrapped text has no longer lines than this, apart from addresses and the like.
+WRAP = 100
 # Marks that end a sentence, with closing quotes and brackets after them.
 SENTENCE_END = re.compile(r"[.!?:;…。！？।؟][\"'”’»)\]]*(?:\s|$)")
 # Phrases of page furniture; they count only in short lines.
@@ -48,6 +50,36 @@ def line_fault(line: str, max_symbols: float = 0.3, long_line: int = 12,
     return None
 
 
+def _continued(lines: list[str]) -> list[bool]:
+    """Which lines of a paragraph go on in the next line: it starts with a small letter, or its first
+    word did not fit in the width to which the paragraph is wrapped."""
+    width = max((len(x) for x in lines if len(x) <= WRAP), default=0)
+    return [after.lstrip()[:1].islower() or len(line) <= width < len(line) + 1 + len(after.split(None, 1)[0])
+            for line, after in zip(lines, lines[1:])] + [False]
+
+
+def line_faults(lines: list[str]) -> list[str | None]:
+    """The fault of every line of a text. A line that belongs to a sentence over several lines needs
+    no sentence end of its own."""
+    faults = [line_fault(x) for x in lines]
+    if "punctuation" not in faults:
+        return faults
+    at = 0
+    while at < len(lines):
+        end = at
+        while end < len(lines) and lines[end].strip():
+            end += 1
+        if "punctuation" in faults[at:end]:
+            first = at
+            for i, goes_on in enumerate(_continued(lines[at:end]), at):
+                if not goes_on:
+                    if any(SENTENCE_END.search(x) for x in lines[first:i + 1]):
+                        faults[first:i + 1] = [None if f == "punctuation" else f for f in faults[first:i + 1]]
+                    first = i + 1
+        at = end + 1
+    return faults
+
+
 def _measure(text: str | None, max_lost: float) -> tuple:
     """Counts, verdicts and the cleaned text of one document."""
     text = text or ""
@@ -64,7 +96,7 @@ def _measure(text: str | None, max_lost: float) -> tuple:
                                     return_inverse=True, return_counts=True)
         repeated = int(covered(np.flatnonzero(count[where] > 1), REPEAT_WINDOW, n).sum())
     failed = n < 20 or 100 * repeated > 30 * n
-    good = [x for x in lines if line_fault(x) is None]
+    good = [x for x, fault in zip(lines, line_faults(lines)) if fault is None]
     left = sum(len(x) - sum(x.count(c) for c in SPACES) for x in good) if len(good) < len(lines) else chars
     lost = 1 - left / chars if chars else 0.0
     return (n, chars, symbols, len(full) - len(set(full)), repeated, failed,

@@ -4,6 +4,7 @@ NULLs, empty and very long texts, repeated rows and extra columns named like res
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -70,6 +71,16 @@ def test_clean_documents_drops_lines_and_keeps_columns(spark):
     assert out.first()["text"] == "\n".join(text.split("\n")[::2])
 
 
+def test_wrapped_prose_stays_whole(spark):
+    dice = np.random.default_rng(6)
+    sentences = [" ".join(dice.choice(VOCABULARY, 35)).capitalize() + "." for _ in range(12)]
+    text = "\n\n".join(textwrap.fill(" ".join(sentences[i:i + 3]), 80) for i in range(0, 12, 3))
+    listed = " ".join(dice.choice(VOCABULARY, 40))
+    docs = spark.createDataFrame([(1, text), (2, f"{text}\n\n{listed}\n{sentences[0]}")], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in quality.clean_documents(docs).collect()}
+    assert got == {1: text, 2: f"{text}\n\n{sentences[0]}"}
+
+
 def test_secret_spans(spark):
     # Made-up credentials.
     live, shared = "token = \"a1b2c3d4e5f6\"", "secret: 'changeme-example'"
