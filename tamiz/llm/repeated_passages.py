@@ -102,7 +102,8 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     consecutive starts. ``texts`` holds (text, text_key).
 
     Of each chunk of windows every distinct one is sent once; what the chunk itself repeats is
-    known and needs no grouping. So a window that fills a third of the corpus sends a row a chunk."""
+    known and needs no grouping. So a window that fills a third of the corpus sends a row a chunk,
+    and copies of a text, which share its key, have their runs once."""
     shared = texts.sparkSession.sparkContext.broadcast(repeated_cells(texts.select("text"), width))
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,13 +134,13 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     together = F.count(F.lit(1)).over(Window.partitionBy("known", "one", "two"))
     return (sent.withColumn("together", together)
             .where(F.col("known") | ((F.col("together") > 1) & (F.col("run") > 0)))
-            .select("text_key", "start", "run"))
+            .select("text_key", "start", "run").distinct())
 
 
 def _proposals(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """The rows to send for the windows (text_key, start, two hashes) of one chunk: the first of
     equal windows with its hashes (``run`` is 0 when the chunk itself repeats it), and all windows
-    that the chunk repeats as ``known`` runs of consecutive starts."""
+    that the chunk repeats as ``known`` runs of consecutive starts, once for all copies of a text."""
     key, start, one, two = (np.concatenate(x) for x in zip(*held))
     order = np.lexsort((two, one))
     heads = np.flatnonzero(np.r_[True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)])
@@ -150,6 +151,8 @@ def _proposals(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     known = np.flatnonzero(several)
     breaks = np.flatnonzero(np.r_[True, (np.diff(start[known]) != 1) | (np.diff(key[known]) != 0)][:len(known)])
     runs, known = np.diff(np.r_[breaks, len(known)]), known[breaks]
+    once = np.unique(np.stack([key[known], start[known], runs]), axis=1, return_index=True)[1]
+    runs, known = runs[once], known[once]
     columns = [(key[sent], key[known]), (start[sent], start[known]), (~several[sent], runs),
                (one[sent], key[known]), (two[sent], start[known]),
                (np.zeros(len(sent), bool), np.ones(len(known), bool))]

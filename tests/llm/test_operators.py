@@ -252,6 +252,12 @@ def test_repeated_passages(docs, none):
     assert repeated_passages.remove_repeated(none).count() == 0
 
 
+def test_copies_of_a_text_share_their_runs(spark):
+    texts = spark.createDataFrame([(BASE[0], 1)] * 300 + [(BASE[1], 2)], "text string, text_key long").repartition(3)
+    got = repeated_passages.repeated_windows(texts, 20).collect()
+    assert [tuple(r) for r in got] == [(1, 0, len(BASE[0].split()) - 19)]
+
+
 def test_benchmark_passages_exact_and_edited(spark, docs, none):
     items = [(1, prose(30)), (2, prose(25)), (3, None), (4, "short"), (5, prose(40))]
     edited = items[1][1][:50] + "zz" + items[1][1][52:]
