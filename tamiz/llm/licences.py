@@ -6,6 +6,7 @@ The classifier is a logistic regression on hashed word n-grams."""
 from __future__ import annotations
 
 import re
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -41,13 +42,17 @@ def features(words: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate([words, window_hashes(words, 2)]) % np.uint64(FEATURES)).astype(np.int64)
 
 
-def paragraphs(text: str | None) -> list[tuple[int, str]]:
-    """(start, paragraph) for every line with content."""
-    out, at = [], 0
+def paragraphs(text: str | None) -> list[list[tuple[int, str]]]:
+    """Runs of consecutive lines with words, each line as (start, line). Lines of nothing but
+    comment marks count as blank."""
+    out, at, inside = [], 0, False
     for line in (text or "").split("\n"):
-        if line.strip():
-            out.append((at, line))
-        at += len(line) + 1
+        filled = _WORD.search(line) is not None
+        if filled:
+            if not inside:
+                out.append([])
+            out[-1].append((at, line))
+        at, inside = at + len(line) + 1, filled
     return out
 
 
@@ -73,6 +78,8 @@ class LicenceModel:
         self.weights, self.intercepts, self.least = weights, intercepts, least
         self.keys = sorted(set().union(*(key_words(t, CONFIRM) for v in TEMPLATES.values() for t in v)))
         self.templates = {k: [set(window_hashes(_hashed(t), 2).tolist()) for t in v] for k, v in TEMPLATES.items()}
+        #: Words after which a span of lines holds any template with a line to spare on both sides.
+        self.longest = 2 * max(len(t) for v in self.templates.values() for t in v)
 
     def probabilities(self, words: np.ndarray) -> np.ndarray:
         margin = self.weights[:, features(words)].sum(axis=1) + self.intercepts
@@ -88,7 +95,9 @@ class LicenceModel:
         """(family, probability, template share) of a notice, or None for other text."""
         if not self.possible(paragraph):
             return None
-        words = _hashed(paragraph)
+        return self._judge(_hashed(paragraph))
+
+    def _judge(self, words: np.ndarray) -> tuple | None:
         chance = self.probabilities(words)
         best = int(chance[1:].argmax()) + 1
         if chance[best] < self.least:
@@ -97,6 +106,54 @@ class LicenceModel:
         share = max(len(t & pairs) / len(t) for t in self.templates[FAMILIES[best]])
         return (FAMILIES[best], float(chance[best]), share) if share >= CONFIRM else None
 
+    def _wrapped(self, lines: list[np.ndarray]) -> list[tuple[int, int, tuple]]:
+        """(first line, last line, match) of the notices that go over several of the lines."""
+        if len(lines) < 2 or not self._confirmed(np.concatenate(lines)):
+            return []
+        spans = []
+        for first in range(len(lines) - 1):
+            size = len(lines[first])
+            for last in range(first + 1, len(lines)):
+                size += len(lines[last])
+                words = np.concatenate(lines[first:last + 1])
+                if self._confirmed(words) and (found := self._judge(words)):
+                    spans.append((-found[2], size, first, last, found))
+                if size > self.longest:
+                    break
+        # The fullest and shortest spans come first; what overlaps them is the same notice.
+        out, taken = [], np.zeros(len(lines), bool)
+        for _, _, first, last, found in sorted(spans):
+            if not taken[first:last + 1].any():
+                taken[first:last + 1] = True
+                out.append((first, last, found))
+        return sorted(out)
+
+    def _confirmed(self, words: np.ndarray) -> bool:
+        """Whether any template has enough of its word pairs among the words."""
+        pairs = set(window_hashes(words, 2).tolist())
+        return any(len(t & pairs) >= CONFIRM * len(t) for v in self.templates.values() for t in v)
+
+    def notices(self, text: str | None) -> list[tuple[int, int, tuple]]:
+        """(start, end, match) of all notices of a text: single lines, and what is wrapped over
+        several lines of a paragraph between them."""
+        out = []
+        for lines in paragraphs(text) if text and self.possible(text) else ():
+            if not any(self.possible(line) for _, line in lines):
+                continue
+            held = []
+            for start, line in [*lines, (0, None)]:
+                found = line and self.match(line)
+                if line is not None and not found:
+                    held.append((start, line))
+                    continue
+                if len(held) > 1 and any(self.possible(x) for _, x in held):
+                    out += [(held[a][0], held[b][0] + len(held[b][1]), f)
+                            for a, b, f in self._wrapped([_hashed(x) for _, x in held])]
+                held = []
+                if found:
+                    out.append((start, start + len(line), found))
+        return out
+
 
 def fit_softmax(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 150) -> tuple[np.ndarray, np.ndarray]:
     """Weights and intercepts of a multinomial logistic regression on sparse 0/1 rows, by full
@@ -127,7 +184,7 @@ def train_licences(docs: DataFrame, text: str = "text", sample: int = 2000, seed
     rng = np.random.default_rng(seed)
     texts = [r[0] for r in docs.select(F.col(quoted(text))).where(F.col(quoted(text)).isNotNull())
              .orderBy(F.xxhash64(quoted(text))).limit(sample).toLocalIterator()]
-    other = [p[:2000] for t in texts for _, p in paragraphs(t)[:3]] or ["no text"]
+    other = [p[:2000] for t in texts for _, p in list(chain.from_iterable(paragraphs(t)))[:3]] or ["no text"]
     notices = {" ".join(_WORD.findall(t.lower())) for v in TEMPLATES.values() for t in v}
     other = [p for p in other if not any(n in " ".join(_WORD.findall(p.lower())) for n in notices)] or ["no text"]
     rows = [(0, _hashed(p)) for p in other[::2]]
@@ -149,13 +206,11 @@ NOTICE = "array<struct<family:string,start:int,end:int,probability:double,templa
 
 def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, notices) for every row: family, place in code points, probability and template share of
-    each paragraph that is a licence notice. NULL and empty texts have none."""
+    each line, or span of wrapped lines, that is a licence notice. NULL and empty texts have none."""
     rows = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text)).alias("text"))
     names = ("family", "start", "end", "probability", "template_share")
 
     def notices(body):
-        for start, paragraph in paragraphs(body) if body and model.possible(body) else ():
-            if found := model.match(paragraph):
-                yield dict(zip(names, (found[0], start, start + len(paragraph), *found[1:])))
+        return [dict(zip(names, (found[0], start, end, *found[1:]))) for start, end, found in model.notices(body)]
 
-    return map_texts(rows, lambda texts: [[list(notices(t)) for t in texts]], [("notices", NOTICE)], ["id"])
+    return map_texts(rows, lambda texts: [[notices(t) for t in texts]], [("notices", NOTICE)], ["id"])

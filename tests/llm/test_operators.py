@@ -280,6 +280,22 @@ def test_licence_families(spark, docs):
     assert texts[0][1][notice["start"]:notice["end"]] == "Released under the MIT License."
 
 
+def test_wrapped_licence_headers(spark, docs):
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are
+ * met:"""
+    texts = [f"# {BASE[0]}\n#\n{gpl}\n#\n{BASE[1]}", f"/* {BASE[2]}\n{bsd}\n */\n{BASE[3]}", f"{gpl}\n{bsd}"]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                   licences.train_licences(docs))
+    got = {r["id"]: [(n["family"], texts[r["id"]][n["start"]:n["end"]]) for n in r["notices"]] for r in found.collect()}
+    assert {k: [f for f, _ in v] for k, v in got.items()} == {0: ["gpl"], 1: ["bsd"], 2: ["gpl", "bsd"]}
+    assert all(part in (gpl if f == "gpl" else bsd) and "\n" in part for v in got.values() for f, part in v)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up abuse: two invented words that never occur in the other texts.
     def text(bad):
