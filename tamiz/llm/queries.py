@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.llm import near_duplicates as near
-from tamiz.llm import contamination, licences, packing, quality, repeated_passages, secrets, sharding
-from tamiz.llm import token_files, toxicity
+from tamiz.llm import byte_pairs, contamination, licences, packing, phrases, quality, ranked_search
+from tamiz.llm import repeated_passages, secrets, sharding, token_files, toxicity
 from tamiz.llm.texts import map_texts
 from tamiz.session import run_dir
 from tamiz.sources.tables import load
@@ -86,3 +86,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(*toxicity.labelled_sample(docs, labels.where(~held_out("doc_id"))))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score", "predicted")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 best matching documents of every benchmark item."""
+    found = ranked_search.search(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    return found.withColumnsRenamed({"item": "item_id", "id": "doc_id"})
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return phrases.mine_phrases(load(spark, data_dir, "documents"))
+
+
+def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as byte-pair ids, and the bytes that these ids give back."""
+    ranks = _tokenizer("byte_bpe_multi_50k.tiktoken")
+    found = byte_pairs.decode_ids(byte_pairs.encode_texts(load(spark, data_dir, "documents"), ranks), ranks)
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
