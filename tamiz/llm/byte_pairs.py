@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property, lru_cache
 from itertools import chain
 
@@ -36,10 +36,31 @@ WORD_BYTES = 1 << 18
 STEP_ROWS = 1 << 22
 #: Words that a task remembers before it starts anew; some 60 MB.
 KNOWN_WORDS = 250_000
-#: Longer pieces are first cut where no token of the vocabulary can lie across.
-LONG_PIECE = 64
+#: Bytes of a short word. Longer pieces are first cut where no token of the vocabulary lies across.
+SHORT_WORD = 63
 
-# ``nxt`` is the position of the token after this one. ``pairs`` holds the neighbours that can
+# Short words, up to ``SHORT_WORD`` bytes: ``place`` is the word's number times 64 plus the position,
+# and places stay without gaps, so that a token finds its neighbour by sorting integers.
+SHORT_SQL = """
+WITH RECURSIVE parts AS (
+    SELECT 0 AS step, place, token, IF(lead(place) OVER w >> 6 = place >> 6, lead(token) OVER w, -1) AS after
+    FROM start WINDOW w AS (ORDER BY place)
+    UNION ALL
+    (WITH best AS (
+        SELECT place >> 6 AS word, min((merged::BIGINT << 32) | place) AS pair
+        FROM parts JOIN merges ON one = token AND two = after GROUP BY 1
+    ), contracted AS (
+        SELECT step + 1 AS step, (place - (place > (pair & 4294967295))::INT)::INT AS place,
+            IF(place = (pair & 4294967295), (pair >> 32)::INT, token) AS token
+        FROM parts JOIN best ON word = place >> 6 WHERE place <> (pair & 4294967295) + 1
+    )
+    SELECT step, place, token, IF(lead(place) OVER w >> 6 = place >> 6, lead(token) OVER w, -1)
+    FROM contracted WINDOW w AS (ORDER BY place))
+), ended AS (SELECT place >> 6 AS word, max(step) AS step FROM parts GROUP BY 1)
+SELECT word, token FROM parts JOIN ended ON word = place >> 6 AND parts.step = ended.step ORDER BY place
+"""
+
+# Longer words. ``nxt`` is the position of the token after this one. ``pairs`` holds the neighbours that can
 # merge, ``best`` the leftmost one of the smallest rank in each word, which merges. Other pairs of
 # that rank (``alike``) would follow one after the other, and merge in the same step, unless a
 # merge could bring up a pair of smaller rank first (``upset``). Where such pairs overlap, as in
@@ -80,13 +101,12 @@ WITH RECURSIVE parts AS (
     FROM parts p SEMI JOIN best USING (word) LEFT JOIN taken t ON t.pos = p.pos
     ANTI JOIN taken gone ON gone.absorbed = p.pos)
 ), ended AS (SELECT word, max(step) AS step FROM parts GROUP BY word)
-SELECT word, step, list(token ORDER BY pos) AS ids
-FROM parts JOIN ended USING (word, step) GROUP BY word, step ORDER BY word
+SELECT word, step, token FROM parts JOIN ended USING (word, step) ORDER BY pos
 """
 
 DECODE_SQL = """
 SELECT word, string_agg(hex(piece), '' ORDER BY pos) AS bytes
-FROM start JOIN vocabulary USING (token) GROUP BY word ORDER BY word
+FROM start JOIN vocabulary USING (token) GROUP BY word
 """
 
 
@@ -136,10 +156,7 @@ class PairCoder:
         self._load("restless", token=token, after=after, before=before)
         self._load("merges", one=one, two=two, merged=merged)
         self._load("vocabulary", token=np.array(list(ranks.values()), np.int32), piece=pa.array(list(ranks), pa.binary()))
-        self._opens = np.zeros(max(ranks.values()) + 1, bool)
-        self._opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-        self._ids: dict[str, bytes] = {}
-        self._bytes: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     @cached_property
     def _crossing(self) -> ahocorasick.Automaton:
@@ -155,34 +172,41 @@ class PairCoder:
         self._database.execute(f"CREATE TABLE {table} AS SELECT * FROM loaded")
         self._database.unregister("loaded")
 
-    def _query(self, sql: str, words: list[np.ndarray], **params) -> pa.Table:
-        """Run a query over the tokens of ``words``, given as the table ``start``."""
-        ends = np.cumsum([len(w) for w in words])
-        nxt = np.arange(1, ends[-1] + 1, dtype=np.int32)
-        nxt[ends - 1] = -1
-        self._database.register("start", pa.table({
-            "word": np.repeat(np.arange(len(words), dtype=np.int32), np.diff(ends, prepend=0)),
-            "pos": np.arange(ends[-1], dtype=np.int32), "nxt": nxt, "token": np.concatenate(words)}))
+    def _query(self, sql: str, start: dict[str, np.ndarray], **params) -> pa.Table:
+        self._database.register("start", pa.table(start))
         found = self._database.sql(sql, params=params).to_arrow_table().combine_chunks()
         self._database.unregister("start")
         return found
 
-    def _merged(self, words: list[bytes]) -> dict[bytes, np.ndarray]:
-        """The ids of every word. A query takes only as many steps as keep its rows bounded; words
-        that are not done by then go on from there in the next one."""
-        found = {w: self._first[np.frombuffer(w, np.uint8)] for w in words}
-        while words:
-            steps = max(STEP_ROWS // sum(len(found[w]) for w in words), 1)
-            done = self._query(MERGE_SQL, [found[w] for w in words], steps=steps)
-            ids = done["ids"].chunk(0)
-            flat, ends = ids.values.to_numpy(), ids.offsets.to_numpy()
-            found.update((w, flat[a:b]) for w, a, b in zip(words, ends, ends[1:]))
-            words = [words[i] for i in np.flatnonzero(done["step"].to_numpy() == steps)]
-        return found
+    def _merged(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of every short word."""
+        sizes = np.array([len(w) for w in words])
+        ends = np.cumsum(sizes)
+        place = np.arange(ends[-1]) + np.repeat(64 * np.arange(len(words)) - (ends - sizes), sizes)
+        found = self._query(SHORT_SQL, {"place": place.astype(np.int32), "token": self._first[np.frombuffer(b"".join(words), np.uint8)]})
+        ids = found["token"].to_numpy().tobytes()
+        cuts = (4 * np.searchsorted(found["word"].to_numpy(), np.arange(len(words) + 1))).tolist()
+        return (ids[a:b] for a, b in zip(cuts, cuts[1:]))
+
+    def _merged_long(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of words of any length. A query takes only as many steps as keep its rows
+        bounded; words that are not done by then go on from there in the next one."""
+        tokens, rest = [self._first[np.frombuffer(w, np.uint8)] for w in words], list(range(len(words)))
+        while rest:
+            word = np.repeat(rest, [len(tokens[i]) for i in rest])
+            pos, last = np.arange(len(word), dtype=np.int32), np.diff(word, append=-1) != 0
+            steps = max(STEP_ROWS // len(word), 1)
+            found = self._query(MERGE_SQL, {"word": word, "pos": pos, "nxt": np.where(last, -1, pos + 1).astype(np.int32),
+                                            "token": np.concatenate([tokens[i] for i in rest])}, steps=steps)
+            cuts = np.flatnonzero(np.diff(found["word"].to_numpy(), prepend=-1))
+            for i, own in zip(rest, np.split(found["token"].to_numpy(), cuts[1:])):
+                tokens[i] = own
+            rest = [i for i, step in zip(rest, found["step"].to_numpy()[cuts]) if step == steps]
+        return (t.tobytes() for t in tokens)
 
     def _cut(self, piece: bytes) -> list[bytes]:
         """The piece in parts that no token of the vocabulary connects, so that no merge does."""
-        if len(piece) <= LONG_PIECE or piece in self.ranks:
+        if piece in self.ranks:
             return [piece]
         edge = np.zeros(len(piece) + 1, np.int64)
         for last, size in self._crossing.iter(piece.decode("latin-1")):
@@ -193,28 +217,15 @@ class PairCoder:
 
     def _learn(self, parts: list[str]) -> None:
         """Remember the ids of parts of texts. A piece that is a token as a whole is that token."""
-        pieces = [[w for p in self._split.findall(part) for w in self._cut(p.encode("utf-8", "replace"))] for part in parts]
-        words = list({w for held in pieces for w in held if w not in self.ranks})
-        ids = {}
-        for block in _blocks([len(w) for w in words], WORD_BYTES):
-            ids.update((w, found.tobytes()) for w, found in self._merged(words[block]).items())
-        for part, held in zip(parts, pieces):
-            self._ids[part] = b"".join([ids[w] if w in ids else self.ranks[w].to_bytes(4, "little") for w in held])
-
-    def _spell(self, groups: list[bytes]) -> None:
-        """Remember the bytes of groups of ids."""
-        for block in _blocks([len(g) for g in groups], 4 * WORD_BYTES):
-            found = self._query(DECODE_SQL, [np.frombuffer(g, "<i4") for g in groups[block]])
-            self._bytes.update(zip(groups[block], map(bytes.fromhex, found["bytes"].to_pylist())))
-
-    @staticmethod
-    def _look_up(groups: list[list], known: dict, learn: Callable[[list], None]) -> list[bytes]:
-        """What is known of the items of every group, one after the other."""
-        if len(known) > KNOWN_WORDS:
-            known.clear()
-        if new := list(set(chain.from_iterable(groups)).difference(known)):
-            learn(new)
-        return [b"".join(map(known.__getitem__, held)) for held in groups]
+        pieces = [[p.encode("utf-8", "replace") for p in self._split.findall(part)] for part in parts]
+        pieces = [[w for p in held for w in self._cut(p)] if max(map(len, held), default=0) > SHORT_WORD else held for held in pieces]
+        words = set(chain.from_iterable(pieces))
+        ids = {w: self.ranks[w].to_bytes(4, "little") for w in words if w in self.ranks}
+        for merged, short in ((self._merged, True), (self._merged_long, False)):
+            rest = [w for w in words if w not in ids and (len(w) <= SHORT_WORD) == short]
+            for block in _blocks([len(w) for w in rest], WORD_BYTES):
+                ids.update(zip(rest[block], merged(rest[block])))
+        self.known.update((part, b"".join([ids[w] for w in held])) for part, held in zip(parts, pieces))
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of every text as little-endian 32-bit integers; NULL and empty texts have none."""
@@ -225,26 +236,25 @@ class PairCoder:
             for stretch in held[block]:
                 first, *rest = _PART.split(stretch)
                 parts.append([first, *[" " + r for r in rest]])
-            for i, ids in zip(owner[block], self._look_up(parts, self._ids, self._learn)):
-                out[i] += ids
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
+            if new := list(set(chain.from_iterable(parts)).difference(self.known)):
+                self._learn(new)
+            for i, own in zip(owner[block], parts):
+                out[i] += b"".join(map(self.known.__getitem__, own))
         return out
 
     def decode(self, texts: Sequence[bytes]) -> list[bytes]:
         """The bytes that the ids of every text stand for."""
-        out = []
-        for block in _blocks([len(t) for t in texts], STRETCH):
-            groups = []
-            for ids in texts[block]:
-                cuts = [0, *(4 * np.flatnonzero(self._opens[np.frombuffer(ids, "<i4")])).tolist(), len(ids)]
-                groups.append([ids[a:b] for a, b in zip(cuts, cuts[1:]) if a < b])
-            out += self._look_up(groups, self._bytes, self._spell)
+        out = [b""] * len(texts)
+        for block in _blocks([len(t) for t in texts], 4 * STRETCH):
+            token = np.frombuffer(b"".join(texts[block]), "<i4")
+            word = np.repeat(np.arange(block.start, block.stop), [len(t) // 4 for t in texts[block]])
+            found = self._query(DECODE_SQL, {"word": word, "pos": np.arange(len(token)), "token": token})
+            for i, text in zip(found["word"].to_pylist(), found["bytes"].to_pylist()):
+                out[i] = bytes.fromhex(text)
         return out
 
-    def forget(self) -> None:
-        """Free what encoding and decoding have remembered."""
-        self._ids.clear()
-        self._bytes.clear()
-
 
 @lru_cache(maxsize=1)
 def load_coder(path: str) -> PairCoder:
@@ -265,7 +275,7 @@ def encode_texts(docs: DataFrame, ranks: str, id_col: str = "doc_id", text: str
             ends = np.cumsum([0, *[len(f) // 4 for f in found]]).astype(np.int32)
             ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "ids"])
-        coder.forget()
+        coder.known.clear()
 
     return rows.mapInArrow(run, T.StructType([rows.schema["id"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
@@ -279,6 +289,5 @@ def decode_ids(encoded: DataFrame, ranks: str) -> DataFrame:
             flat, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
             decoded = coder.decode([flat[a:b].tobytes() for a, b in zip(ends, ends[1:])])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names=[*batch.schema.names, "decoded"])
-        coder.forget()
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.BinaryType())]))
