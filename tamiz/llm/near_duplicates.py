@@ -25,6 +25,10 @@ BRANCHES = 2
 DEPTH = 4
 SMALL_NODE = 48
 SKETCH = 128
+#: Members of a large node with so many sketch bytes in common with its pivot branch no further.
+CORE = 80
+#: Links that one task joins to components by itself.
+TASK_LINKS = 250_000
 #: Shingles in a block of full sets; a set counts ``SET_WEIGHT`` more, which bounds their number.
 BLOCK_WEIGHT = 1 << 16
 SET_WEIGHT = 128
@@ -79,12 +83,17 @@ def shingle_sketches(docs: DataFrame, width: int, id_col: str, text: str) -> Dat
 PAIR = "a binary, b binary, agree int"
 
 
+def _least_agreement(similarity: float) -> int:
+    """Sketch bytes in which two sets of that similarity agree at least: five standard deviations
+    below what it leads to expect."""
+    return math.floor(SKETCH * similarity - 5 * math.sqrt(SKETCH * similarity * (1 - similarity)))
+
+
 def _compare(one: np.ndarray, two: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Which card pairs may reach the similarity, and in how many sketch bytes each pair agrees.
 
-    The bar lies five standard deviations below what the similarity leads to expect; the sizes
-    of two sets bound their similarity, too."""
-    bar = math.floor(SKETCH * similarity - 5 * math.sqrt(SKETCH * similarity * (1 - similarity)))
+    The sizes of two sets bound their similarity, too."""
+    bar = _least_agreement(similarity)
     sizes = [np.ascontiguousarray(c[:, 16:24]).view(np.int64).ravel() for c in (one, two)]
     agree = (one[:, 24:] == two[:, 24:]).sum(axis=1).astype(np.int32)
     return np.flatnonzero((agree >= bar) & (np.minimum(*sizes) >= similarity * np.maximum(*sizes))), agree
@@ -117,49 +126,58 @@ def _pairs_within(nodes: DataFrame, similarity: float) -> DataFrame:
     return nodes.select("cards").mapInArrow(compare, PAIR)
 
 
-def _pairs_between(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Comparison of the rows' ``one`` and ``two`` cards."""
+def _agreement(pairs: DataFrame, similarity: float) -> DataFrame:
+    """(node, a, b, agree, near) for the rows' ``one`` and ``two`` cards: the keys, the number of
+    equal sketch bytes, and whether the pair may reach the similarity."""
     def compare(batches):
         for batch in batches:
             if batch.num_rows:
-                one, two = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+                one, two = batch.column(1).to_pylist(), batch.column(2).to_pylist()
                 keep, agree = _compare(_cards(one), _cards(two), similarity)
-                ends = [sorted((one[i][:16], two[i][:16])) for i in keep]
-                yield _pair_batch([e[0] for e in ends], [e[1] for e in ends], agree[keep].tolist())
+                near = np.zeros(len(one), bool)
+                near[keep] = True
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([c[:16] for c in one], pa.binary()), pa.array([c[:16] for c in two], pa.binary()),
+                     pa.array(agree, pa.int32()), pa.array(near)], names=["node", "a", "b", "agree", "near"])
 
-    return pairs.select("one", "two").mapInArrow(compare, PAIR)
+    return pairs.select("node", "one", "two").mapInArrow(compare, "node long, a binary, b binary, agree int, near boolean")
 
 
 def candidate_pairs(sets: DataFrame, similarity: float) -> tuple[DataFrame, DataFrame]:
-    """Distinct pairs (a, b, agree) from all trees, and ties (a, b) from the pivot of every node that
-    stayed large to all its members, the pivot included.
-
-    A node that is still large after ``DEPTH`` levels mostly holds near copies of each other. Here its
-    members meet only the pivot; ``_stragglers`` compares those that this leaves apart. Ties say
-    nothing about similarity: two members may be alike though neither is like the pivot."""
+    """Distinct pairs (a, b, agree) from all trees, and ties (a, b) from the pivot of a large node to
+    its family, the pivot included.
+
+    In a large node every member meets the pivot. Members whose sketch agrees with the pivot's in
+    ``CORE`` bytes or more stay behind as its family, the others branch. Two sets that may reach
+    the similarity differ in so few bytes that the partner of such a member agrees with the pivot
+    almost as much; it joins the family, too, whether it branches or not. ``_stragglers`` compares
+    what this leaves apart in a family. Ties say nothing about similarity. After ``DEPTH`` levels
+    all members of a node that is still large are one family."""
     nodes = sets.select("set_key", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
     nodes = nodes.select(F.xxhash64("tree", "token").alias("node"), "set_key")
-    found = []
+    found, ties = [], []
+    outer = CORE - (SKETCH - _least_agreement(similarity))
     for level in range(1, DEPTH + 1):
         sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
-        nodes = cut_lineage(nodes.join(sizes, "node"))
-        small = nodes.where(F.col("members") <= SMALL_NODE).join(sets.select("set_key", "card"), "set_key")
+        nodes = cut_lineage(nodes.join(sizes, "node").join(sets.select("set_key", "card"), "set_key"))
+        small = nodes.where(F.col("members") <= SMALL_NODE)
         found.append(_pairs_within(small.groupBy("node").agg(F.collect_list("card").alias("cards")), similarity))
-        large = nodes.where(F.col("members") > SMALL_NODE).select("node", "set_key")
-        if level == DEPTH or large.isEmpty():
+        large = nodes.where(F.col("members") > SMALL_NODE)
+        if large.isEmpty():
             break
+        pivots = large.groupBy("node").agg(F.min_by("card", F.xxhash64("node", "set_key")).alias("one"))
+        met = cut_lineage(_agreement(large.join(pivots, "node").withColumnRenamed("card", "two"), similarity))
+        found.append(met.where(F.col("near") & (F.col("a") != F.col("b"))).select(
+            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agree"))
+        ties.append(met.where(F.col("agree") >= (outer if level < DEPTH else 0)).select("a", "b"))
         # The node itself chooses the positions of the tokens by which its members branch.
-        branches = large.join(sets.select("set_key", "tokens"), "set_key").withColumn(
-            "branch", F.explode(F.array(*[F.lit(b) for b in range(BRANCHES)])))
+        branches = met.where(F.col("agree") < CORE).select("node", F.col("b").alias("set_key")).join(
+            sets.select("set_key", "tokens"), "set_key").withColumn("branch", F.explode(F.array(*[F.lit(b) for b in range(BRANCHES)])))
         position = F.pmod(F.xxhash64("node", "branch"), F.lit(DEEPER_TOKENS)).cast("int") + TREES + 1
         nodes = branches.select(F.xxhash64("node", "branch", F.element_at("tokens", position)).alias("node"), "set_key")
-    large = large.join(sets.select("set_key", "card"), "set_key")
-    pivots = large.groupBy("node").agg(F.min_by("card", F.xxhash64("node", "set_key")).alias("one"))
-    met = large.join(pivots, "node").withColumnRenamed("card", "two")
-    found.append(_pairs_between(met.where(F.col("one") != F.col("two")), similarity))
     pairs = reduce(DataFrame.unionByName, found)
-    ties = met.select(F.substring("one", 1, 16).alias("a"), F.col("set_key").alias("b")).distinct()
-    return cut_lineage(pairs.distinct()), cut_lineage(ties)
+    none = sets.select(F.col("set_key").alias("a"), F.col("set_key").alias("b")).limit(0)
+    return cut_lineage(pairs.distinct()), cut_lineage(reduce(DataFrame.unionByName, ties, none).distinct())
 
 
 def _links_across(one: list[np.ndarray], two: list[np.ndarray], percent: int) -> np.ndarray:
@@ -233,17 +251,42 @@ def _stragglers(ties: DataFrame, pairs: DataFrame, labels: DataFrame, full: Data
     return cut_lineage(blocks.groupBy("family", "rows_block", "columns_block").applyInArrow(link, "a binary, b binary"))
 
 
+def _joined(edges: DataFrame) -> DataFrame:
+    """Links (v, m) from every vertex to the smallest one that the links of its own task reach."""
+    def join(batches):
+        parent: dict[bytes, bytes] = {}
+
+        def root(x: bytes) -> bytes:
+            while (up := parent.setdefault(x, x)) != x:
+                parent[x] = x = parent[up]
+            return x
+
+        for batch in batches:
+            for one, two in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                low, high = sorted((root(one), root(two)))
+                parent[high] = low
+        found = [(v, root(v)) for v in list(parent)]
+        found = [(v, m) for v, m in found if v != m]
+        for at in range(0, len(found), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*found[at:at + 10_000])], names=["v", "m"])
+
+    return edges.select("v", "m").mapInArrow(join, "v binary, m binary")
+
+
 def components(links: DataFrame) -> DataFrame:
-    """(set_key, root) for every end of a link (a, b): connected components by alternating
-    large-star and small-star steps, whose number grows with the logarithm of the longest path."""
-    edges = cut_lineage(links.toDF("a", "b").select(F.greatest("a", "b").alias("v"), F.least("a", "b").alias("m"))
-                        .where("v != m").distinct())
+    """(set_key, root) for every end of a link (a, b): connected components.
+
+    Every task first joins what its own links connect. When they are few enough for one task, that
+    is all. Else alternating large-star and small-star steps follow, whose number grows with the
+    logarithm of the longest path."""
+    edges = cut_lineage(links.toDF("v", "m").where("v != m"))
+    tasks = -(-edges.count() // TASK_LINKS)
+    edges = cut_lineage(_joined(edges.coalesce(max(tasks, 1))))
     state = None
-    while True:
+    while tasks > 1:
         print_of = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("v", "m").cast("decimal(38,0)"))).first()
         if print_of == state:
-            return edges.select(F.col("v").alias("set_key"), F.col("m").alias("root")).union(
-                edges.select("m", "m").distinct())
+            break
         state = print_of
         # Large star: every vertex hands its larger neighbours to the smallest vertex around it.
         both = edges.union(edges.select("m", "v")).toDF("u", "v")
@@ -254,6 +297,7 @@ def components(links: DataFrame) -> DataFrame:
         star = star.join(least, "v")
         edges = cut_lineage(star.select("v", "least").union(
             star.where(F.col("m") != F.col("least")).select("m", "least")).toDF("v", "m").distinct())
+    return edges.select(F.col("v").alias("set_key"), F.col("m").alias("root")).union(edges.select("m", "m").distinct())
 
 
 def _confirmed(pairs: DataFrame, full: DataFrame, similarity: float) -> DataFrame:

@@ -8,8 +8,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words kept in a worker's cache before it starts anew; about 250 MB.
-CACHE_WORDS = 1_000_000
+#: Words kept in a worker's cache before it starts anew; about 70 MB.
+CACHE_WORDS = 300_000
 # A space before a letter or digit always begins a new piece in the split rules of byte-level and
 # word-level BPE vocabularies, so texts can be encoded in the parts between such places.
 _PART = re.compile(r" (?=[^\W_])")
@@ -39,7 +39,8 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
             self.clear()
-        if word[-1] in self._marks and word[:-1].isalpha():
+        # Some letters, such as a dotted capital I, lower to a letter and a mark that joins the next one.
+        if word[-1] in self._marks and word[:-1].isalpha() and word[:-1].lower().isalpha():
             ids = self[word[:-1]] + self._marks[word[-1]]
         else:
             ids = self._encode(" " + word)

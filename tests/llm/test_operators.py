@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tamiz.llm import contamination, licences, near_duplicates, packing, quality, repeated_passages
 from tamiz.llm import secrets, sharding, token_files, toxicity
+from tamiz.llm.tokens import Encoder
 from tamiz.session import run_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -312,3 +313,14 @@ def test_toxicity_on_held_out_texts(spark):
     assert np.mean([got[i] == y for i, y in enumerate(labels[400:])]) > 0.95
     assert got[-1] == got[-2] == 0
     assert toxicity.train(["a b"], [0]).score("a b") < 0.5 and toxicity.train([], []).score(None) < 0.5
+
+
+def test_token_ids_of_any_text():
+    dice = np.random.default_rng(9)
+    letters = [*"abcABC .,'!\nİıßΣǅŉẞΩé́中あ\U0001f600", "BİLGİ.", "İ,", " İ."]
+    texts = ["".join(dice.choice(letters, dice.integers(1, 30))) for _ in range(3000)] + ["DAHA FAZLA BİLGİ.", "", None]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+        encoder, tokenizer = Encoder.load(path), Tokenizer.from_file(path)
+        for text in texts:
+            assert np.frombuffer(encoder.ids(text), "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
