@@ -20,9 +20,14 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group that shares 80% of its five-word shingles."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
+    """One row of every group of rows that share 80% of their five-word shingles.
+
+    Rows are told apart by id and text, so rows without an id and rows that share one are judged
+    each; of fully repeated ones the first stays. Texts without words are no copies of each other."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    keyed = docs.withColumn("row_key", key)
+    kept = near_duplicates.near_duplicates(keyed, id_col="row_key").where("kept").select(F.col("id").alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
