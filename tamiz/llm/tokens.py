@@ -8,8 +8,9 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words kept in a worker's cache before it starts anew; about 70 MB.
-CACHE_WORDS = 300_000
+#: Words in a worker's cache before it starts anew. The words of the cache before that one stay
+#: at hand until then, so frequent words are never lost; both take about 170 MB at most.
+CACHE_WORDS = 350_000
 # A space before a letter or digit always begins a new piece in the split rules of byte-level and
 # word-level BPE vocabularies, so texts can be encoded in the parts between such places.
 _PART = re.compile(r" (?=[^\W_])")
@@ -24,6 +25,7 @@ class Encoder(dict):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._earlier: dict[str, bytes] = {}
         self._marks = {m: self._encode(m) for m in ".,"}
 
     @classmethod
@@ -38,7 +40,11 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHE_WORDS:
+            self._earlier = dict(self)
             self.clear()
+        if word in self._earlier:
+            self[word] = self._earlier[word]
+            return self[word]
         # Some letters, such as a dotted capital I, lower to a letter and a mark that joins the next one.
         if word[-1] in self._marks and word[:-1].isalpha() and word[:-1].lower().isalpha():
             ids = self[word[:-1]] + self._marks[word[-1]]
