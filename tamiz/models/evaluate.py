@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.models.distributions import binomial_interval, binomial_upper, chi2_upper
 from tamiz.operators.ordering import running_totals
 
 
@@ -87,3 +88,22 @@ def compare_models(scored: DataFrame, model: str, actual: str, predicted: str, s
     a = auc(scored, actual, score, by=[model])
     return cm.join(a, model, "inner").select(model, "sensitivity", "specificity", "accuracy",
                                             "kappa", "auc")
+
+
+def confusion_tests(scored: DataFrame, model: str, actual: str, predicted: str) -> DataFrame:
+    """One row per model: does it beat guessing, and do its two kinds of error balance?
+
+    Accuracy with exact 95% limits, the share of the larger class (``no_information_rate``) with
+    the chance of at least as many right answers by always naming it, and McNemar's test with
+    continuity correction, NULL without errors. Models without rows are left out."""
+    rows = []
+    for r in confusion_metrics(scored, actual, predicted, by=[model]).collect():
+        tp, fn, fp, tn = (r[c] for c in ("tp", "fn", "fp", "tn"))
+        n, correct, errors = tp + fn + fp + tn, tp + tn, fp + fn
+        if n:
+            rate = max(tp + fn, fp + tn) / n
+            statistic = (0.0 if fp == fn else (abs(fp - fn) - 1) ** 2 / errors) if errors else None
+            rows.append((r[model], n, correct, correct / n, *binomial_interval(correct, n), rate, binomial_upper(correct, n, rate),
+                         statistic, chi2_upper(statistic, 1) if errors else None))
+    return scored.sparkSession.createDataFrame(rows, f"{model} string, n long, correct long, accuracy double, accuracy_low double, "
+        "accuracy_high double, no_information_rate double, p_above_rate double, mcnemar_statistic double, mcnemar_p double")

@@ -205,7 +205,8 @@ def influence_measures(fit: LogisticFit) -> DataFrame:
         dfb[f"dfbeta_{t}"] = row_j * (y - p) / (F.lit(1.0) - h) / F.lit(float(se[j]))
     out = out.withColumns(dfb)
     out = out.withColumn("dffits", F.col("std_pearson") * F.sqrt(h / (F.lit(1.0) - h)))
-    out = out.withColumn("cov_ratio", F.lit(1.0) / (F.lit(1.0) - h))
+    rest = (F.lit(float(n - k - 1)) + F.pow(F.col("std_pearson"), 2)) / float(n - k)
+    out = out.withColumn("cov_ratio", F.lit(1.0) / ((F.lit(1.0) - h) * F.pow(rest, F.lit(float(k)))))
     out = out.withColumn("cooks_distance", F.pow(F.col("std_pearson"), 2) * h / (k * (F.lit(1.0) - h)))
     flag = ((F.abs(F.col("dffits")) > 3.0 * (k / (n - k)) ** 0.5)
             | (F.abs(F.lit(1.0) - F.col("cov_ratio")) > 3.0 * k / (n - k))
@@ -220,7 +221,7 @@ def influence_measures(fit: LogisticFit) -> DataFrame:
 def vif(fit: LogisticFit) -> DataFrame:
     """Variance inflation factors from the coefficient covariance without the intercept,
     scaled to a correlation matrix; flagged above 5."""
-    cov = np.linalg.inv(weighted_gram(fit))[1:, 1:]
+    cov = np.linalg.inv(weighted_gram(fit))[1:, 1:]  # empty for a model without predictors
     d = np.sqrt(np.diag(cov))
     r = cov / np.outer(d, d)
     v = np.diag(np.linalg.inv(r))

@@ -1,12 +1,8 @@
-"""Exact quantiles (linear interpolation between order statistics, as pandas and R's
-default) that stay exact and distributed at any cardinality.
+"""Exact quantiles, by linear interpolation between order statistics.
 
-Spark's ``percentile`` keeps one count per distinct value of a group in one buffer. That is
-ideal for ratings, ages or categories, so it is used while the distinct count (estimated
-with ``approx_count_distinct``) stays under a bound. Beyond it, values are counted per
-distinct value, range-sorted with running totals, and the order statistics are read off
-the rows whose cumulative counts bracket each target rank.
-"""
+Rows are counted per distinct value, the values are range-sorted with running totals, and the
+order statistics are those whose totals enclose a wanted rank. So no task holds a whole group,
+and columns with few distinct values shrink to a small table before anything is sorted."""
 
 from __future__ import annotations
 
@@ -18,60 +14,30 @@ from pyspark.sql import functions as F
 from tamiz.operators.ordering import running_totals
 from tamiz.operators.profile import stack_rows
 
-# Distinct values per group that one aggregation buffer may hold.
-IN_MEMORY_DISTINCT = 200_000
 
-
-def _by_percentile(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                   by: Sequence[str]) -> DataFrame:
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    grouped = df.groupBy(*by) if by else df
-    one = grouped.agg(*[F.percentile(F.col(c).cast("double"), arr).alias(f"q{i}")
-                        for i, c in enumerate(cols)])
-    rows = [(c, [F.lit(float(p)), F.col(f"q{i}")[j]])
-            for i, c in enumerate(cols) for j, p in enumerate(probs)]
-    return one.select(*by, stack_rows(rows, ["column_name", "p", "value"]))
-
-
-def _by_ranks(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-              by: Sequence[str]) -> DataFrame:
-    long = df.select(*by, stack_rows([(c, F.col(c).cast("double")) for c in cols], ["column_name", "v"]))
-    long = long.where(F.col("v").isNotNull())
-    counts = long.groupBy(*by, "column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    keys = [*by, "column_name"]
-    cum = running_totals(counts, [F.col("v")], ["cnt"], group=keys)
-    sizes = counts.groupBy(*keys).agg(F.sum("cnt").alias("__n"))
-    targets = sizes.select(*keys, "__n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-    targets = targets.withColumn("__pos", F.col("p") * (F.col("__n") - 1))
-    targets = targets.select(*keys, "p", "__pos", F.explode(F.array(
-        F.floor("__pos").cast("long"), F.ceil("__pos").cast("long"))).alias("__rank")).distinct()
-    # ``targets`` has (groups x columns x probs x 2) rows; each counted value meets only
-    # the targets of its own column and group.
-    hit = cum.join(F.broadcast(targets), keys, "inner").where(
-        (F.col("cnt_cum") - F.col("cnt") <= F.col("__rank")) & (F.col("__rank") < F.col("cnt_cum")))
-    ends = hit.groupBy(*keys, "p", "__pos").agg(
-        F.min_by("v", "__rank").alias("__lo"), F.max_by("v", "__rank").alias("__hi"))
-    value = F.col("__lo") + (F.col("__pos") - F.floor("__pos")) * (F.col("__hi") - F.col("__lo"))
-    return ends.select(*by, "column_name", "p", value.alias("value"))
-
-
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                    by: Sequence[str] = (), max_distinct: int = IN_MEMORY_DISTINCT,
-                    method: str = "auto") -> DataFrame:
-    """(by..., column_name, p, value) for every column and probability; NULLs ignored."""
-    by = list(by)
-    if method == "auto":
-        est = df.agg(*[F.approx_count_distinct(c).alias(f"d{i}") for i, c in enumerate(cols)]).first()
-        method = "memory" if max(est[f"d{i}"] for i in range(len(cols))) <= max_distinct else "ranks"
-    if method == "memory":
-        return _by_percentile(df, cols, probs, by)
-    return _by_ranks(df, cols, probs, by)
-
-
-def quantile_row(df: DataFrame, cols: Sequence[str], probs: Sequence[float], **kw) -> dict:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """(by..., column_name, p, value) for every column and probability. NULL values are ignored;
+    rows with a NULL in ``by`` are a group like any other. A group without values has no rows."""
+    # One struct holds the group, so that NULLs in it compare equal.
+    group = F.struct(F.lit(0).alias("__all"), *[F.col(b) for b in by]).alias("__group")
+    long = df.select(group, stack_rows([(c, F.col(c).cast("double")) for c in cols], ["column_name", "v"]))
+    counts = long.where(F.col("v").isNotNull()).groupBy("__group", "column_name", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    keys = ["__group", "column_name"]
+    sorted_values = running_totals(counts, [F.col("v")], ["cnt"], group=keys)
+    sizes = sorted_values.groupBy(*keys).agg(F.max("cnt_cum").alias("n"))
+    wanted = F.array(*[F.struct(F.lit(float(p)).alias("p"), (F.lit(float(p)) * (F.col("n") - 1)).alias("place")) for p in probs])
+    # A value is an order statistic of the ranks from the total before it to its own total.
+    held = sorted_values.join(sizes, keys).select(*keys, "v", F.inline(F.filter(wanted, lambda w: (
+        (F.ceil(w["place"]) >= F.col("cnt_cum") - F.col("cnt")) & (F.floor(w["place"]) < F.col("cnt_cum"))))))
+    ends = held.groupBy(*keys, "p", "place").agg(F.min("v").alias("low"), F.max("v").alias("high"))
+    value = F.col("low") + (F.col("place") - F.floor("place")) * (F.col("high") - F.col("low"))
+    return ends.select(*[F.col(f"__group.`{b}`").alias(b) for b in by], "column_name", "p", value.alias("value"))
+
+
+def quantile_row(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict:
     """Fit step: {column: [value per probability]} collected (columns x probs numbers)."""
     out = {c: [None] * len(probs) for c in cols}
     index = {float(p): j for j, p in enumerate(probs)}
-    for r in exact_quantiles(df, cols, probs, **kw).collect():
+    for r in exact_quantiles(df, cols, probs).collect():
         out[r["column_name"]][index[r["p"]]] = r["value"]
     return out

@@ -203,6 +203,10 @@ def box_stats(df: DataFrame, cols: Sequence[str], key: str | None = None
         inside = (x >= lo) & (x <= hi)
         aggs += [F.min(F.when(inside, x)).alias(f"lw_{c}"), F.max(F.when(inside, x)).alias(f"uw_{c}"),
                  F.count_if(~inside).alias(f"out_{c}")]
+    if not fences:  # no column holds a value
+        return (df.sparkSession.createDataFrame([], "variable string, q1 double, median double, q3 double, iqr double, "
+                                                "lower_whisker double, upper_whisker double, outliers long"),
+                df.select(F.lit("").alias("variable"), key).limit(0) if key else None)
     one = df.agg(*aggs)
     rows = [(c, [F.lit(quart[c][0]), F.lit(quart[c][1]), F.lit(quart[c][2]),
                  F.lit(quart[c][2] - quart[c][0]), F.col(f"lw_{c}"), F.col(f"uw_{c}"),

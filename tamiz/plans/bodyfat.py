@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tamiz.models.linear import fit_ols
 from tamiz.operators import stats
 from tamiz.operators.clean import drop_incomplete, missing_columns
+from tamiz.operators.profile import stack_rows
+from tamiz.operators.tables import any_null
+from tamiz.session import run_dir, write_reports
 from tamiz.sources.tables import load
 
 TABLE = "body_measures"
@@ -33,13 +36,11 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of every variable."""
-    return stats.box_stats(body(spark, data_dir), VARIABLES)[0]
-
-
-def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(variable, id) of every outlier row."""
-    return stats.box_stats(body(spark, data_dir), VARIABLES, key=KEY)[1]
+    """Quartiles, whiskers and outlier counts of every variable. The outlier rows, as (variable,
+    id), are written as the report ``outliers``."""
+    report, outliers = stats.box_stats(body(spark, data_dir), VARIABLES, key=KEY)
+    write_reports(run_dir(spark, "bodyfat_box_stats"), outliers=outliers)
+    return report
 
 
 def trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,22 +54,21 @@ def correlation_propagate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlation_pairs(body(spark, data_dir), exprs, missing="propagate").drop("n_pairs")
 
 
-def regression_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """OLS of body fat on all eight measures over complete rows, with its summary."""
-    df = drop_incomplete(body(spark, data_dir), VARIABLES)
-    return fit_ols(df, RESPONSE, MEASURES)
+def width_histogram(spark: SparkSession, data_dir: str, width: float = 5.0) -> DataFrame:
+    """Histograms with bins ``width`` units wide, centred on its multiples and closed on the right,
+    so that bins mean the same for all variables. Only bins with values are listed."""
+    long = body(spark, data_dir).select(stack_rows([(c, F.col(c).cast("double")) for c in VARIABLES], ["variable", "v"]))
+    center = F.ceil((F.col("v") - width / 2) / width) * width
+    return long.where(F.col("v").isNotNull()).groupBy("variable", center.alias("center")).agg(F.count(F.lit(1)).alias("rows")).select(
+        "variable", (F.col("center") - width / 2).alias("bin_low"), (F.col("center") + width / 2).alias("bin_high"), "rows")
 
 
-def dropped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys of the incomplete rows that the regression leaves out."""
+def regression_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """OLS of body fat on all eight measures over complete rows, with its summary. The keys of the
+    incomplete rows (``dropped_keys``) and the correlation matrix of the complete ones
+    (``correlations``) are written as reports."""
     df = body(spark, data_dir)
-    cond = None
-    for c in VARIABLES:
-        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
-    return df.where(cond).select(KEY)
-
-
-def complete_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlation matrix of the nine variables over the regression's complete rows."""
-    df = drop_incomplete(body(spark, data_dir), VARIABLES)
-    return stats.correlation_pairs(df, {c: F.col(c) for c in VARIABLES})
+    complete = drop_incomplete(df, VARIABLES)
+    write_reports(run_dir(spark, "bodyfat_regression"), dropped_keys=df.where(any_null(VARIABLES)).select(KEY),
+                  correlations=stats.correlation_pairs(complete, {c: F.col(c) for c in VARIABLES}))
+    return fit_ols(complete, RESPONSE, MEASURES)

@@ -35,3 +35,7 @@ FROM body_measures""" for x in B.MEASURES)
 
 CORRELATION_PROPAGATE_SQL = correlation_sql("body_measures", {c: c for c in B.VARIABLES},
                                             propagate=True, with_n=False)
+
+WIDTH_HISTOGRAM_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS variable, 5 * ceil(({c} - 2.5) / 5) - 2.5 AS bin_low, 5 * ceil(({c} - 2.5) / 5) + 2.5 AS bin_high, count(*) AS rows
+FROM body_measures WHERE {c} IS NOT NULL GROUP BY ALL""" for c in B.VARIABLES)

@@ -16,7 +16,7 @@ from tamiz.functions.text import (fold_tokens, is_decimal, lower_strip, parse_de
 from tamiz.operators import profile
 from tamiz.operators.clean import exact_median, impute_median, repeated_rows
 from tamiz.plans.neighbourhoods import commune_dictionary, name_key
-from tamiz.session import run_dir
+from tamiz.session import run_dir, write_reports
 from tamiz.operators.features import one_hot
 from tamiz.sources.tables import load
 
@@ -199,8 +199,15 @@ def violence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recorded violence-type total against the number of true flags."""
-    df = cases(spark, data_dir).where(F.col("cant_tipos_violencias_por_persona").isNotNull())
+    """Each recorded violence-type total against the number of true flags. The numbers of matches
+    and mismatches are written as the report ``total_summary``."""
+    out = reconciled_totals(cases(spark, data_dir))
+    write_reports(run_dir(spark, "case_total_reconcile"), total_summary=reconcile_summary(out))
+    return out
+
+
+def reconciled_totals(df: DataFrame) -> DataFrame:
+    df = df.where(F.col("cant_tipos_violencias_por_persona").isNotNull())
     computed = sum((to_flag(c) for c in VIOLENCE_FLAGS), F.lit(0)).cast("int")
     out = df.select(KEY, F.col("cant_tipos_violencias_por_persona").alias("recorded"),
                     computed.alias("computed"))
@@ -301,7 +308,7 @@ def indicator_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     long = agg.select("total_cases", F.inline(F.array(*[
         F.struct(F.lit(c).alias("flag"), F.col(c).alias("cases_true")) for c in VIOLENCE_FLAGS])))
     return long.select("flag", "cases_true", "total_cases",
-                       (F.col("cases_true") / F.col("total_cases")).alias("share"))
+                       F.try_divide("cases_true", "total_cases").alias("share"))
 
 
 def repeated_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,7 +409,7 @@ def intake_profiling(spark: SparkSession, data_dir: str) -> DataFrame:
     report = schema.join(per, "column_name", "left").select(
         "position", "column_name", "data_type", "row_count", "non_null", "nulls", "distinct_values",
         F.col("__top.value").alias("top_value"), F.col("__top.cases").alias("top_count"))
-    recon = reconcile_summary(total_reconcile(spark, data_dir))
+    recon = reconcile_summary(reconciled_totals(df))
     repeats = repeated_entries(spark, data_dir).agg(F.count(F.lit(1)).alias("repeated_cases"))
     contra = label_contradictions(spark, data_dir).agg(
         F.coalesce(F.sum("cases"), F.lit(0)).alias("contradicted_labels"))

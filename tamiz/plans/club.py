@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tamiz.functions.text import lower_strip
 from tamiz.operators import tables
-from tamiz.session import cut_lineage, run_dir
+from tamiz.session import cut_lineage, run_dir, write_reports
 from tamiz.sources.tables import load
 
 MEMBER_KEY = "dni"
@@ -35,12 +36,15 @@ def members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def members_by_locality(spark: SparkSession, data_dir: str, locality: str | None = None
                         ) -> DataFrame:
-    """Members of one locality (exact text; the most frequent one by default); the match
-    count is observed alongside the rows."""
+    """Members of one locality (exact text; the most frequent one by default). The rows and the
+    report ``matches``, their number, are written to a new folder."""
     df = members(spark, data_dir)
     locality = tables.most_frequent(df, "localidad") if locality is None else locality
-    out, _ = tables.lookup(df, "localidad", locality, ["dni", "nombre", "apellido", "email"])
-    return out
+    out, observed = tables.lookup(df, "localidad", locality, ["dni", "nombre", "apellido", "email"])
+    folder = run_dir(spark, "members_by_locality")
+    out.write.parquet(f"{folder}/members")
+    write_reports(folder, matches=spark.createDataFrame([(locality, observed.get["matches"])], "localidad string, matches long"))
+    return spark.read.parquet(f"{folder}/members")
 
 
 def member_age_report(spark: SparkSession, data_dir: str, locality: str | None = None,
@@ -74,9 +78,11 @@ def register_members(signups: DataFrame, current: DataFrame, out_dir: str | None
 
 
 def member_registration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the signup batch; the new snapshot is written to a new folder."""
-    outcomes, _ = register_members(load(spark, data_dir, "member_signups"),
-                                   members(spark, data_dir), run_dir(spark, "members_snapshot"))
+    """Register the signup batch; the new snapshot and the number of requests per outcome
+    (``outcome_counts``) are written to a new folder."""
+    folder = run_dir(spark, "members_snapshot")
+    outcomes, _ = register_members(load(spark, data_dir, "member_signups"), members(spark, data_dir), folder)
+    write_reports(folder, outcome_counts=outcome_counts(outcomes))
     return outcomes
 
 
@@ -215,3 +221,42 @@ def enrollment_status_update(spark: SparkSession, data_dir: str) -> DataFrame:
     report.write.parquet(f"{path}/batches")
     state.write.parquet(f"{path}/enrollments")
     return spark.read.parquet(f"{path}/enrollments")
+
+
+# ---------------------------------------------------------------- sessions and links
+
+def session_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirmed members of every session against the capacity of its class; NULL capacity where
+    the class is unknown. Repeated enrollments of a member count once."""
+    confirmed = enrollments(spark, data_dir).where(lower_strip("estado") == LOCKED.lower()).groupBy("cod_clase", "nro_sesion").agg(
+        F.countDistinct("dni_socio").alias("confirmed"))
+    sessions = load(spark, data_dir, "sessions").join(confirmed, ["cod_clase", "nro_sesion"], "left")
+    sessions = sessions.join(load(spark, data_dir, "classes").select("cod_clase", "cupo"), "cod_clase", "left")
+    taken = F.coalesce("confirmed", F.lit(0))
+    return sessions.select("cod_clase", "nro_sesion", "fecha_hora", "sala", "cupo", taken.alias("confirmed"),
+                           (F.col("cupo") - taken).alias("free_places"), (taken > F.col("cupo")).alias("overbooked"))
+
+
+# Link -> child table and key, parent table and key.
+LINKS = {
+    "sessions_classes": ("sessions", ["cod_clase"], "classes", ["cod_clase"]),
+    "enrollments_members": ("enrollments", ["dni_socio"], "members", ["dni"]),
+    "enrollments_sessions": ("enrollments", ["cod_clase", "nro_sesion"], "sessions", ["cod_clase", "nro_sesion"]),
+    "changes_enrollments": ("enrollment_changes", ENROLLMENT_KEY, "enrollments", ENROLLMENT_KEY),
+}
+
+
+def referential_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of every link between the club's tables that point to nothing. They are written to a
+    quarantine, one table per link, in a new folder."""
+    folder, out = run_dir(spark, "club_quarantine"), None
+    for link, (child, key, parent, parent_key) in LINKS.items():
+        rows = load(spark, data_dir, child)
+        known = load(spark, data_dir, parent).select(*[F.col(c).alias(k) for c, k in zip(parent_key, key)]).distinct()
+        rows.join(known, key, "left_anti").write.parquet(f"{folder}/{link}")
+        orphans = spark.read.parquet(f"{folder}/{link}").groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+        orphans = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"), F.count(F.lit(1)).alias("orphan_keys"))
+        report = rows.agg(F.count(F.lit(1)).alias("child_rows")).join(orphans).select(  # one row on either side
+            F.lit(link).alias("link"), "child_rows", "orphan_rows", "orphan_keys")
+        out = report if out is None else out.union(report)
+    return out

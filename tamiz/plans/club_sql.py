@@ -47,3 +47,26 @@ SELECT c.change_id, c.dni_socio, c.cod_clase, c.nro_sesion, e.estado AS old_esta
 FROM enrollment_changes c JOIN enrollments e USING (dni_socio, cod_clase, nro_sesion)
 WHERE e.estado = 'Confirmada' AND c.estado IS NOT NULL AND c.estado <> 'Confirmada'
 """
+
+SESSION_OCCUPANCY_SQL = """
+WITH taken AS (SELECT cod_clase, nro_sesion, count(DISTINCT dni_socio) AS n FROM enrollments
+    WHERE lower(trim(estado)) = 'confirmada' GROUP BY ALL)
+SELECT s.cod_clase, s.nro_sesion, fecha_hora, sala, cupo, coalesce(n, 0) AS confirmed, cupo - coalesce(n, 0) AS free_places,
+    coalesce(n, 0) > cupo AS overbooked
+FROM sessions s LEFT JOIN taken t ON t.cod_clase = s.cod_clase AND t.nro_sesion = s.nro_sesion
+LEFT JOIN classes c ON c.cod_clase = s.cod_clase
+"""
+
+
+def _orphans(link: str, child: str, key: str, parent: str, parent_key: str) -> str:
+    lost = f"({key}) NOT IN (SELECT ({parent_key}) FROM {parent})"
+    return (f"SELECT '{link}' AS link, count(*) AS child_rows, count(*) FILTER (WHERE {lost}) AS orphan_rows, "
+            f"count(DISTINCT ({key})) FILTER (WHERE {lost}) AS orphan_keys FROM {child}")
+
+
+_ENROLLMENT = "dni_socio, cod_clase, nro_sesion"
+REFERENTIAL_AUDIT_SQL = " UNION ALL ".join([
+    _orphans("sessions_classes", "sessions", "cod_clase", "classes", "cod_clase"),
+    _orphans("enrollments_members", "enrollments", "dni_socio", "members", "dni"),
+    _orphans("enrollments_sessions", "enrollments", "cod_clase, nro_sesion", "sessions", "cod_clase, nro_sesion"),
+    _orphans("changes_enrollments", "enrollment_changes", _ENROLLMENT, "enrollments", _ENROLLMENT)])

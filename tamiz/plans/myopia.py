@@ -11,6 +11,8 @@ from tamiz.models.naive_bayes import fit_mixed_naive_bayes
 from tamiz.models.split import split_sizes, stratified_split
 from tamiz.operators import stats
 from tamiz.operators.clean import duplicate_counts
+from tamiz.operators.ordering import running_totals
+from tamiz.session import run_dir, write_reports
 from tamiz.sources.tables import load
 
 TABLE = "myopia_study"
@@ -152,8 +154,8 @@ def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_bayes(myopia(spark, data_dir)).stats
 
 
-def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full logistic model against mixed naive Bayes on the logistic model's rows."""
+def both_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows scored by the full logistic model and by mixed naive Bayes, on the former's rows."""
     raw = myopia(spark, data_dir)
     fit = full_fit(spark, data_dir)
     nb = fit_bayes(raw)
@@ -163,8 +165,17 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                         nb.posterior(POSITIVE).alias("probability"))
     bayes = bayes.withColumn("positive", F.col("probability") >= THRESHOLD) \
         .withColumn("model", F.lit("naive_bayes"))
-    both = logit.unionByName(bayes.select(*logit.columns))
-    return evaluate.compare_models(both, "model", "actual", "positive", "probability")
+    return logit.unionByName(bayes.select(*logit.columns))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full logistic model against mixed naive Bayes on the logistic model's rows."""
+    return evaluate.compare_models(both_models(spark, data_dir), "model", "actual", "positive", "probability")
+
+
+def confusion_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether both classifiers beat guessing, and whether their errors lean to one side."""
+    return evaluate.confusion_tests(both_models(spark, data_dir), "model", "actual", "positive")
 
 
 def kde(spark: SparkSession, data_dir: str, col: str = "spheq") -> DataFrame:
@@ -197,9 +208,11 @@ def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
-    """70/30 split stratified by class with exact per-class sizes."""
-    df = myopia(spark, data_dir).select(KEY, LABEL)
-    return stratified_split(df, LABEL, KEY, TRAIN_FRACTION, seed=seed)
+    """70/30 split stratified by class with exact per-class sizes, which are written as the report
+    ``split_sizes``."""
+    parts = stratified_split(myopia(spark, data_dir).select(KEY, LABEL), LABEL, KEY, TRAIN_FRACTION, seed=seed)
+    write_reports(run_dir(spark, "myopia_split"), split_sizes=split_sizes(parts, LABEL))
+    return parts
 
 
 def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,7 +222,7 @@ def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_study(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Split, fit and prune a logistic model, fit mixed naive Bayes, and compare all three
-    on the complete test rows."""
+    on the complete test rows. The reports of ``diagnostics`` are written to a new folder."""
     raw = myopia(spark, data_dir)
     parts = stratified_split(raw, LABEL, KEY, TRAIN_FRACTION, seed=seed).persist()
     train = parts.where(F.col("split") == "train").drop("split")
@@ -217,7 +230,8 @@ def classifier_study(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED)
     d_train = design(train).persist()
     d_test = design(test).persist()
     full = glm.fit_logistic(d_train, KEY, "y", PREDICTORS)
-    _, step = glm.backward_selection(d_train, KEY, "y", PREDICTORS)
+    steps, step = glm.backward_selection(d_train, KEY, "y", PREDICTORS)
+    write_reports(run_dir(spark, "myopia_study"), **diagnostics(steps, step, full))
     train_complete = train.join(d_train.select(KEY), KEY, "left_semi")
     nb = fit_bayes(train_complete)
     frames = []
@@ -234,18 +248,35 @@ def classifier_study(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED)
     return evaluate.compare_models(scored_all, "model", "actual", "positive", "probability")
 
 
-def classifier_diagnostics(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED) -> dict:
-    """The study's reports for the pruned model: deviance and AIC tables, Hosmer-Lemeshow,
-    VIF, and the leverage and Cook's distance flags."""
-    raw = myopia(spark, data_dir)
-    train = stratified_split(raw, LABEL, KEY, TRAIN_FRACTION, seed=seed) \
-        .where(F.col("split") == "train").drop("split")
-    d_train = design(train).persist()
-    full = glm.fit_logistic(d_train, KEY, "y", PREDICTORS)
-    steps, step = glm.backward_selection(d_train, KEY, "y", PREDICTORS)
+def diagnostics(steps: DataFrame, step: glm.LogisticFit, full: glm.LogisticFit) -> dict[str, DataFrame]:
+    """Reports on a pruned model: the steps, deviance and AIC tables against the full model,
+    Hosmer-Lemeshow, VIF, and the rows flagged by leverage and by Cook's distance."""
     fits = {"logistic_step": step, "logistic_full": full}
     return {"steps": steps, "deviance": glm.deviance_table(fits), "aic": glm.aic_table(fits),
-            "hosmer_lemeshow": glm.hosmer_lemeshow(glm.fitted(step)),
-            "vif": glm.vif(step) if len(step.predictors) > 1 else None,
+            "hosmer_lemeshow": glm.hosmer_lemeshow(glm.fitted(step)), "vif": glm.vif(step),
             "leverage": glm.leverage(step).where("high_leverage").select(KEY, "leverage"),
             "cooks": glm.cooks_distance(step).where("influential").select(KEY, "cooks_distance")}
+
+
+def first_by_digest(df: DataFrame, share: tuple[int, int] = (7, 10)) -> DataFrame:
+    """Of every class the first rows in the order of the MD5 digest of their key: ``share`` of
+    them, rounded up."""
+    counted = df.withColumns({"__digest": F.md5(F.col(KEY).cast("string").cast("binary")), "__one": F.lit(1)})
+    ranked = running_totals(counted, [F.col("__digest"), F.col(KEY)], ["__one"], suffix="_rank", group=[LABEL])
+    last = df.groupBy(LABEL).agg(F.ceil(F.count(F.lit(1)) * share[0] / share[1]).alias("__last"))
+    return ranked.join(last, LABEL).where(F.col("__one_rank") <= F.col("__last")).select(*df.columns)
+
+
+def step_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goodness of fit, collinearity, leverage and influence of the pruned logistic model on its
+    training rows: one row per diagnostic and item, with its value and whether it is flagged."""
+    rows = design(first_by_digest(myopia(spark, data_dir))).persist()
+    _, fit = glm.backward_selection(rows, KEY, "y", PREDICTORS)
+    test = glm.hosmer_lemeshow(glm.fitted(fit)).select("statistic", "p_value").first()
+    tests = [("hosmer_lemeshow", name, test[name], test["p_value"] is not None and test["p_value"] < 0.05) for name in ("statistic", "p_value")]
+    out = spark.createDataFrame(tests, "diagnostic string, item string, value double, flagged boolean")
+    out = out.union(glm.vif(fit).select(F.lit("vif"), "term", "vif", "above_5"))
+    influence = glm.cooks_distance(fit)
+    for name, flag in (("leverage", "high_leverage"), ("cooks_distance", "influential")):
+        out = out.union(influence.select(F.lit(name), F.col(KEY).cast("string"), name, flag))
+    return out

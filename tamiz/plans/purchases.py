@@ -9,7 +9,7 @@ from tamiz.functions.bands import cut
 from tamiz.functions.text import map_values
 from tamiz.operators import profile
 from tamiz.operators.clean import impute_group_median
-from tamiz.session import run_dir
+from tamiz.session import run_dir, write_reports
 from tamiz.sources.tables import load
 
 TABLE = "purchases"
@@ -81,7 +81,8 @@ def prepare(raw: DataFrame) -> DataFrame:
 
 
 def preparation(spark: SparkSession, data_dir: str, export: bool = True) -> DataFrame:
-    """The prepared purchase table, exported as headed CSV and read back from Parquet."""
+    """The prepared purchase table, exported as headed CSV and read back from Parquet. Whether the
+    dropped promo column repeats the discount column on every row is the report ``redundancy``."""
     from tamiz.sources.files import write_csv
     prepared = prepare(purchases(spark, data_dir))
     if not export:
@@ -90,4 +91,5 @@ def preparation(spark: SparkSession, data_dir: str, export: bool = True) -> Data
     prepared.write.parquet(f"{folder}/parquet")
     out = spark.read.parquet(f"{folder}/parquet")
     write_csv(out, f"{folder}/csv")
+    write_reports(folder, redundancy=discount_promo_equal(spark, data_dir))
     return out

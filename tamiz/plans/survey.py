@@ -12,7 +12,7 @@ from tamiz.functions.bands import ladder
 from tamiz.functions.text import lower_strip
 from tamiz.operators import profile, stats
 from tamiz.operators.clean import drop_incomplete, duplicate_counts
-from tamiz.session import run_dir
+from tamiz.session import run_dir, write_reports
 from tamiz.sources.tables import load
 
 TABLE = "flight_survey"
@@ -92,8 +92,18 @@ def clean(raw: DataFrame, observe: bool = False) -> tuple[DataFrame, dict[str, O
 
 
 def cleaned_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned survey: complete, deduplicated adult rows with normalised text."""
-    return clean(survey(spark, data_dir))[0]
+    """The cleaned survey: complete, deduplicated adult rows with normalised text. The table and
+    the row counts after each step (``step_counts``) are written to a new folder."""
+    return written(*clean(survey(spark, data_dir), observe=True), run_dir(spark, "survey_cleaned"))
+
+
+def written(table: DataFrame, steps: dict[str, Observation], folder: str) -> DataFrame:
+    """Write a cleaned table and the row counts observed on the way; returns the stored table."""
+    spark = table.sparkSession
+    table.write.parquet(f"{folder}/table")
+    counts = [(i, name, step.get["rows"]) for i, (name, step) in enumerate(steps.items())]
+    write_reports(folder, step_counts=spark.createDataFrame(counts, "order int, step string, rows long"))
+    return spark.read.parquet(f"{folder}/table")
 
 
 def cleaning_counts(raw: DataFrame) -> DataFrame:
@@ -138,7 +148,7 @@ def constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     sd = totals.select(profile.stack_rows(rows, ["column_name", "std", "__rows"]))
     out = sd.join(F.broadcast(per_col), "column_name", "left")
     out = out.select("column_name", F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"),
-                     (F.coalesce("__top", F.lit(0)) / F.col("__rows")).alias("top_share"), "std")
+                     F.try_divide(F.coalesce("__top", F.lit(0)), "__rows").alias("top_share"), "std")
     return out.withColumns({
         "is_constant": (F.col("distinct_values") <= 1) | F.coalesce(F.col("std") == 0, F.lit(False)),
         "is_near_constant": F.coalesce(F.col("top_share") >= 0.95, F.lit(False))})
@@ -259,21 +269,41 @@ def density_histogram(spark: SparkSession, data_dir: str, width: int = 250) -> D
     return counts.withColumn("density", F.col("rows") / (total * width))
 
 
-def drivers(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+def with_bands(cleaned: DataFrame) -> DataFrame:
+    """The cleaned table with its age, distance and delay bands."""
+    return cleaned.withColumns({"age_band": age_band(), "distance_band": distance_band(),
+                                **{f"{c.removesuffix('_in_minutes')}_band": delay_band(c) for c in DELAYS}})
+
+
+def service_rates(banded: DataFrame, services: list[str]) -> DataFrame:
+    """Satisfaction rate of every segment at each level of the services."""
+    levels = banded.select(*DRIVER_SEGMENTS, *[rating_level(s).alias(s) for s in services], target().alias("target"))
+    pairs = [(segment, service) for segment in DRIVER_SEGMENTS for service in services]
+    return pair_rates(levels, pairs, "target", ("segment", "segment_value", "service", "service_level"))
+
+
+def drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and segment the survey, then satisfaction rates for every segment by
-    service-level pair. The cleaned, banded table is written first and read back."""
-    cleaned, _ = clean(survey(spark, data_dir), observe=True)
-    banded = cleaned.select(*DRIVER_SEGMENTS[:3], age_band().alias("age_band"),
-                            distance_band().alias("distance_band"),
-                            *[rating_level(s).alias(s) for s in DRIVER_SERVICES],
-                            target().alias("target"))
-    if write:
-        path = run_dir(spark, "survey_banded")
-        banded.write.parquet(path)
-        banded = spark.read.parquet(path)
-    pairs = [(seg, svc) for seg in DRIVER_SEGMENTS for svc in DRIVER_SERVICES]
-    out = pair_rates(banded, pairs, "target", ("segment", "segment_value", "service", "service_level"))
-    return out
+    service-level pair. The cleaned, banded table and the row counts after each cleaning step
+    (``step_counts``) are written first."""
+    cleaned, steps = clean(survey(spark, data_dir), observe=True)
+    return service_rates(written(with_bands(cleaned), steps, run_dir(spark, "survey_banded")), DRIVER_SERVICES)
+
+
+def segment_rates_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Satisfaction rate of every passenger segment at each level of all fourteen services.
+
+    The cleaned rows are first counted by segment and satisfaction for each service level, so
+    only that small table is grouped again by segment."""
+    banded = with_bands(clean(survey(spark, data_dir))[0])
+    levels = F.array(*[F.struct(F.lit(s).alias("service"), rating_level(s).alias("service_level")) for s in RATINGS])
+    counts = banded.groupBy(*DRIVER_SEGMENTS, *RATINGS).agg(F.count(F.lit(1)).alias("n"), F.sum(target()).alias("satisfied"))
+    counts = counts.select(*DRIVER_SEGMENTS, "n", "satisfied", F.inline(levels)).groupBy(
+        *DRIVER_SEGMENTS, "service", "service_level").agg(F.sum("n").alias("n"), F.sum("satisfied").alias("satisfied"))
+    segments = F.array(*[F.struct(F.lit(s).alias("segment"), F.col(s).cast("string").alias("segment_value")) for s in DRIVER_SEGMENTS])
+    return counts.select("n", "satisfied", "service", "service_level", F.inline(segments)).groupBy(
+        "segment", "segment_value", "service", "service_level").agg(
+        F.sum("n").alias("respondents"), (F.sum("satisfied") / F.sum("n")).alias("satisfaction_rate"))
 
 
 def csv_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,3 +142,9 @@ DRIVERS_SQL = "WITH c AS (" + _CLEAN + ") " + " UNION ALL ".join(
     f"{'ob' if svc == 'online_boarding' else 'ie'} AS service_level, count(*) AS respondents, "
     f"avg(target) AS satisfaction_rate FROM c GROUP BY {seg}, service_level"
     for seg in S.DRIVER_SEGMENTS for svc in S.DRIVER_SERVICES)
+
+SEGMENT_RATES_BY_SERVICE_SQL = "WITH c AS (" + _CLEAN + ") " + " UNION ALL ".join(
+    f"SELECT '{seg}' AS segment, {seg} AS segment_value, '{svc}' AS service, "
+    f"{_ladder(svc, S.RATING_BOUNDS, S.RATING_LABELS)} AS service_level, count(*) AS respondents, "
+    f"avg(target) AS satisfaction_rate FROM c GROUP BY {seg}, service_level"
+    for seg in S.DRIVER_SEGMENTS for svc in S.RATINGS)

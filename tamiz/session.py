@@ -38,6 +38,12 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/tamiz/{job}/{uuid.uuid4().hex}"
 
 
+def write_reports(folder: str, **reports) -> None:
+    """Write every report as a table of its name in ``folder``, beside a job's result."""
+    for name, report in reports.items():
+        report.write.parquet(f"{folder}/{name}")
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it.
 

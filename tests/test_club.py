@@ -18,6 +18,8 @@ PAIRS = [
     (C.enrollment_audit_log, S.ENROLLMENT_AUDIT_LOG_SQL),
     (C.enrollment_key_violations, S.ENROLLMENT_KEY_VIOLATIONS_SQL),
     (C.enrollment_forbidden_transitions, S.ENROLLMENT_FORBIDDEN_TRANSITIONS_SQL),
+    (C.session_occupancy, S.SESSION_OCCUPANCY_SQL),
+    (C.referential_audit, S.REFERENTIAL_AUDIT_SQL),
 ]
 
 

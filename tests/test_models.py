@@ -1,5 +1,7 @@
 """Model fits against NumPy references, and evaluation metrics on small hand-built rows."""
 
+import hashlib
+import math
 import os
 
 import numpy as np
@@ -7,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tamiz.models import evaluate, glm
-from tamiz.models.distributions import chi2_upper, normal_two_sided, t_two_sided
+from tamiz.models.distributions import binomial_interval, binomial_upper, chi2_upper, normal_two_sided, t_two_sided
 from tamiz.models.split import stratified_folds, stratified_split
 from tamiz.plans import bodyfat, myopia
 
@@ -154,14 +156,47 @@ def test_classifier_study(spark):
     assert out.loc["logistic_full", "auc"] >= 0.75
 
 
-def test_classifier_diagnostics_reports(spark):
+def test_step_diagnostics_laws(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    rep = myopia.classifier_diagnostics(spark, folder)
-    assert rep["deviance"].count() == 2 and rep["aic"].count() == 2
-    assert rep["steps"].count() >= 1
-    hl = rep["hosmer_lemeshow"].toPandas()
-    assert hl["n"].sum() > 0
-    for name in ("leverage", "cooks"):
-        rep[name].collect()
-    if rep["vif"] is not None:
-        assert (rep["vif"].toPandas()["vif"] >= 1 - 1e-9).all()
+    out = myopia.step_diagnostics(spark, folder).toPandas().set_index("diagnostic")
+    raw = myopia.myopia(spark, folder).toPandas()
+    first = []
+    for _, rows in raw.groupby("mio"):
+        ids = sorted(rows["id"], key=lambda i: (hashlib.md5(str(i).encode()).hexdigest(), i))
+        first += ids[:math.ceil(7 * len(ids) / 10)]
+    complete = raw.dropna()
+    kept = {str(i) for i in first if i in set(complete["id"])}
+    assert set(out.loc["leverage", "item"]) == set(out.loc["cooks_distance", "item"]) == kept
+    k = round(out.loc["leverage", "value"].sum())
+    assert math.isclose(out.loc["leverage", "value"].sum(), k, rel_tol=1e-9) and k == len(out.loc[["vif"]]) + 1
+    assert (out.loc["leverage", "flagged"] == (out.loc["leverage", "value"] > 2 * k / len(kept))).all()
+
+
+def test_covariance_ratio_falls_for_badly_fitted_rows(spark):
+    rows = [(i, i % 10 / 10.0, float(i % 10 + i % 3 > 5)) for i in range(300)] + [(999, 0.95, 0.0)]
+    fit = glm.fit_logistic(spark.createDataFrame(rows, "id long, x double, y double"), "id", "y", ["x"])
+    for r in glm.influence_measures(fit).collect():
+        rest = (301 - 2 - 1 + r["std_pearson"] ** 2) / (301 - 2)
+        assert math.isclose(r["cov_ratio"], 1 / ((1 - r["leverage"]) * rest ** 2), rel_tol=1e-9)
+        assert r["id"] != 999 or r["cov_ratio"] < 1
+
+
+def test_binomial_tails_against_direct_sums():
+    for n, p in ((1, 0.3), (20, 0.5), (57, 0.03), (300, 0.81)):
+        for k in range(n + 1):
+            direct = math.fsum(math.comb(n, j) * p ** j * (1 - p) ** (n - j) for j in range(k, n + 1))
+            assert math.isclose(binomial_upper(k, n, p), direct, rel_tol=1e-10, abs_tol=1e-15), (k, n, p)
+    low, high = binomial_interval(8, 20)
+    assert math.isclose(binomial_upper(8, 20, low), 0.025, rel_tol=1e-9) and math.isclose(binomial_upper(9, 20, high), 0.975, rel_tol=1e-9)
+    assert binomial_interval(0, 5)[0] == 0.0 and binomial_interval(5, 5)[1] == 1.0
+    assert 0.4999 < binomial_upper(500_000_000, 1_000_000_000, 0.5) < 0.5001
+
+
+def test_confusion_tests_of_small_counts(spark):
+    rows = [("m", True, True)] * 7 + [("m", True, False)] * 1 + [("m", False, True)] * 4 + [("m", False, False)] * 8 + [("sure", True, True)]
+    got = {r["model"]: r for r in evaluate.confusion_tests(spark.createDataFrame(rows, "model string, a boolean, p boolean"), "model", "a", "p").collect()}
+    m = got["m"]
+    assert (m["n"], m["correct"], m["no_information_rate"]) == (20, 15, 0.6)
+    assert math.isclose(m["p_above_rate"], math.fsum(math.comb(20, j) * 0.6 ** j * 0.4 ** (20 - j) for j in range(15, 21)), rel_tol=1e-10)
+    assert math.isclose(m["mcnemar_statistic"], 0.8) and math.isclose(m["mcnemar_p"], math.erfc(math.sqrt(0.4)), rel_tol=1e-12)
+    assert got["sure"]["mcnemar_statistic"] is None and got["sure"]["accuracy_high"] == 1.0 and got["sure"]["p_above_rate"] == 1.0

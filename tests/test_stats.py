@@ -64,22 +64,25 @@ def test_histogram_counts_every_value(spark):
     assert c["rows"].sum() == 6 and c[c.bin == 1]["rows"].item() == 6
 
 
-def test_exact_quantiles_both_methods_agree(spark):
+def test_exact_quantiles_equal_a_sort(spark):
     from tamiz.operators.quantiles import exact_quantiles
     rng = np.random.default_rng(2)
-    rows = [(("a" if i % 3 else "b"), float(rng.integers(0, 50)) if i % 11 else None,
-             float(rng.normal())) for i in range(700)]
+    rows = [((None, "a", "b")[i % 3], float(rng.integers(0, 50)) if i % 11 else None, float(rng.normal())) for i in range(700)]
+    rows.append(("c", 1.5, None))
     df = spark.createDataFrame(rows, "g string, x double, y double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 1.0]
     for by in ([], ["g"]):
-        mem = {(tuple(r[b] for b in by), r.column_name, r.p): r.value
-               for r in exact_quantiles(df, ["x", "y"], probs, by=by, method="memory").collect()}
-        rank = {(tuple(r[b] for b in by), r.column_name, r.p): r.value
-                for r in exact_quantiles(df, ["x", "y"], probs, by=by, method="ranks").collect()}
-        assert mem.keys() == rank.keys()
-        for k in mem:
-            assert math.isclose(mem[k], rank[k], rel_tol=1e-12, abs_tol=1e-12), k
-    xs = np.array([r[1] for r in rows if r[1] is not None])
-    got = {r.p: r.value for r in exact_quantiles(df, ["x"], probs, method="ranks").collect()}
-    for p in probs:
-        assert math.isclose(got[p], float(np.quantile(xs, p)), rel_tol=1e-12)
+        got = {(*[r[b] for b in by], r.column_name, r.p): r.value for r in exact_quantiles(df, ["x", "y"], probs, by=by).collect()}
+        expected = {}
+        for group in ({r[0] for r in rows} if by else {0}):
+            for at, name in ((1, "x"), (2, "y")):
+                values = [r[at] for r in rows if r[at] is not None and (not by or r[0] == group)]
+                expected |= {(*[group for _ in by], name, p): float(np.quantile(values, p)) for p in probs if values}
+        assert got.keys() == expected.keys()
+        assert all(math.isclose(got[k], v, rel_tol=1e-12, abs_tol=1e-12) for k, v in expected.items())
+    assert exact_quantiles(df.limit(0), ["x"], probs).count() == 0
+
+
+def test_box_stats_of_an_empty_table(spark):
+    report, outliers = stats.box_stats(spark.createDataFrame([], "id long, x double"), ["x"], key="id")
+    assert report.count() == 0 and outliers.count() == 0

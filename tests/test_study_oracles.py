@@ -16,6 +16,7 @@ PAIRS = [
     (B.missing_rows, BS.MISSING_ROWS_SQL),
     (B.histogram, BS.HISTOGRAM_SQL),
     (B.box_stats, BS.BOX_STATS_SQL),
+    (B.width_histogram, BS.WIDTH_HISTOGRAM_SQL),
     (B.trend_lines, BS.TREND_LINES_SQL),
     (B.correlation_propagate, BS.CORRELATION_PROPAGATE_SQL),
     (M.design_matrix, MS.DESIGN_MATRIX_SQL),

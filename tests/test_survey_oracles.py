@@ -22,6 +22,7 @@ PAIRS = [
     (S.density_histogram, Q.DENSITY_HISTOGRAM_SQL),
     (S.longest_delays, Q.LONGEST_DELAYS_SQL),
     (S.drivers, Q.DRIVERS_SQL),
+    (S.segment_rates_by_service, Q.SEGMENT_RATES_BY_SERVICE_SQL),
 ]
 
 
