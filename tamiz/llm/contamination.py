@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,26 +44,37 @@ def grams(codes: np.ndarray) -> np.ndarray:
 def edit_distance(item: np.ndarray, region: np.ndarray, most: int) -> tuple[int, int]:
     """Fewest edits between the item and any part of the region, and where that part ends.
 
-    One vectorised row per character of the item; gives up above ``most``."""
-    row = np.zeros(len(region) + 1, np.int32)
-    steps = np.arange(len(region) + 1, dtype=np.int32)
-    for i, c in enumerate(item, 1):
-        new = np.empty_like(row)
-        new[0] = i
-        new[1:] = np.minimum(row[:-1] + (region != c), row[1:] + 1)
+    Only the diagonals within ``most`` of a full placement are computed, one vectorised row per
+    character of the item; gives up above ``most``."""
+    # Added characters equal nothing and are never worth using; they keep the band rectangular.
+    padded = np.concatenate([np.full(most, -1), region.astype(np.int64), np.full(most, -1)])
+    width = len(padded) - len(item) + 1
+    if width <= 0:
+        return most + 1, 0
+    row, steps = np.zeros(width, np.int64), np.arange(width)
+    for i, c in enumerate(item.astype(np.int64)):
+        new = row + (padded[i:i + width] != c)
+        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
         row = np.minimum.accumulate(new - steps) + steps
         if row.min() > most:
             return most + 1, 0
-    end = int(row.argmin())
-    return int(row[end]), end
+    best = int(row.argmin())
+    return int(row[best]), min(max(best + len(item) - most, 0), len(region))
 
 
 class Benchmark:
     """The q-gram index of a block of benchmark items.
 
-    Items shorter than 3 * Q characters cannot be told from chance and match nothing."""
+    Items shorter than 3 * Q characters cannot be told from chance when edited, so they match
+    exactly and as whole words. Items without a letter or digit match nothing."""
 
     def __init__(self, items: list[tuple]):
+        self.short: dict[str, list] = {}
+        self._finder = None  # made on first use, in the task
+        for key, text in items:
+            plain = " ".join((text or "").lower().split())
+            if len(plain) < 3 * Q and any(c.isalnum() for c in plain):
+                self.short.setdefault(plain, []).append(key)
         kept = [(key, codes) for key, text in items if len(codes := normalized(text)) >= 3 * Q]
         self.keys, self.codes = [k for k, _ in kept], [c for _, c in kept]
         size = np.array([len(c) for c in self.codes], np.int64)
@@ -80,9 +92,23 @@ class Benchmark:
         # at least the mean number of shared q-grams.
         self.least = int(np.ceil(self.bound / -(-(size + self.edits) // STRETCH)).min()) if kept else 0
 
+    def _short_matches(self, text: str) -> Iterator[tuple]:
+        """The first place of every short item that stands in the text as whole words."""
+        if self._finder is None:
+            self._finder = _finder(self.short)
+        seen = set()
+        for last, plain in self._finder.iter(text):
+            start, end = last - len(plain) + 1, last + 1
+            joined = start and text[start - 1:start + 1].isalnum() or end < len(text) and text[last:end + 1].isalnum()
+            if plain not in seen and not joined:
+                seen.add(plain)
+                yield from ((key, 0, start, end) for key in self.short[plain])
+
     def matches(self, text: str | None) -> Iterator[tuple]:
         """(item, edits, start, end) of every item found, at its best place; positions count
         characters of the normalised text."""
+        if text and self.short:
+            yield from self._short_matches(" ".join(text.lower().split()))
         if not text or not self.keys:
             return
         codes = normalized(text)
@@ -121,6 +147,14 @@ class Benchmark:
             yield self.keys[i], edits, start, end
 
 
+def _finder(words: dict[str, list]) -> ahocorasick.Automaton:
+    found = ahocorasick.Automaton()
+    for word in words:
+        found.add_word(word, word)
+    found.make_automaton()
+    return found
+
+
 def _blocks(benchmark: DataFrame, item_col: str, text: str) -> Iterator[Benchmark]:
     held, size = [], 0
     for row in benchmark.select(F.col(quoted(item_col)), F.col(quoted(text))).toLocalIterator():

@@ -21,6 +21,13 @@ TEMPLATES = {
                "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
     "mit": ["Released under the MIT License.", "This project is licensed under the terms of the MIT license.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "lgpl": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+             "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "agpl": ["This work is licensed under the GNU Affero General Public License, version 3.",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "isc": ["Licensed under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "epl": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
     "bsd": ["Licensed under the BSD 3-Clause License.",
@@ -29,6 +36,16 @@ TEMPLATES = {
     "cc": ["Licensed under CC BY-NC 4.0.", "Licensed under CC BY 4.0.", "Licensed under CC BY-SA 4.0.",
            "This work is licensed under a Creative Commons Attribution 4.0 International License."],
 }
+# Identifiers by which files declare a licence in one line.
+IDENTIFIERS = {"apache": ["Apache-2.0"], "mit": ["MIT"], "lgpl": ["LGPL-2.1-or-later", "LGPL-3.0-only"], "agpl": ["AGPL-3.0-only", "AGPL-3.0-or-later"],
+               "isc": ["ISC"], "epl": ["EPL-2.0"], "gpl": ["GPL-2.0-only", "GPL-3.0-or-later"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"],
+               "mpl": ["MPL-2.0"], "cc": ["CC-BY-4.0", "CC-BY-SA-4.0"]}
+for _family, _names in IDENTIFIERS.items():
+    TEMPLATES[_family] += [f"{mark} {name}" for name in _names for mark in ("SPDX-License-Identifier:", "License:")]
+# Words of which a notice of these families must hold one; a notice of another family holds none.
+TELLING = {"lgpl": ["lesser", "library general"], "agpl": ["affero"]}
+# A statement that denies a licence grants none.
+DENIED = re.compile(r"\bnot\s+(?:\w+\s+)?(?:licen[sc]ed|released|available)\b", re.IGNORECASE)
 FAMILIES = [None, *TEMPLATES]
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
@@ -68,6 +85,16 @@ def key_words(template: str, confirm: float) -> set[str]:
     return chosen
 
 
+def _declared(notice: str) -> bool:
+    return any(name.lower() in notice.lower() for names in IDENTIFIERS.values() for name in names if "-" in name)
+
+
+def stands(family: str, notice: str) -> bool:
+    """Whether the notice grants a licence, and of this family rather than a related one."""
+    held = {f for f, words in TELLING.items() if any(w in " ".join(notice.lower().split()) for w in words)}
+    return not DENIED.search(notice) and (family in held if family in TELLING and not _declared(notice) else not held)
+
+
 CONFIRM = 0.6
 
 
@@ -152,7 +179,7 @@ class LicenceModel:
                 held = []
                 if found:
                     out.append((start, start + len(line), found))
-        return out
+        return [(start, end, found) for start, end, found in out if stands(found[0], text[start:end])]
 
 
 def fit_softmax(rows: list[np.ndarray], labels: np.ndarray, rounds: int = 150) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 NULLs, empty and very long texts, repeated rows and extra columns named like results."""
 
 import hashlib
+import math
 import os
 import re
 import textwrap
@@ -10,10 +11,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from tokenizers import Tokenizer
 
-from tamiz.llm import contamination, licences, near_duplicates, packing, quality, repeated_passages
-from tamiz.llm import secrets, sharding, token_files, toxicity
+from tamiz.llm import byte_pairs, contamination, licences, near_duplicates, packing, phrases, quality
+from tamiz.llm import ranked_search, repeated_passages, secrets, sharding, token_files, toxicity
 from tamiz.llm.tokens import Encoder
 from tamiz.session import run_dir
 
@@ -324,3 +326,122 @@ def test_token_ids_of_any_text():
         encoder, tokenizer = Encoder.load(path), Tokenizer.from_file(path)
         for text in texts:
             assert np.frombuffer(encoder.ids(text), "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_pair_coding_equals_tiktoken_and_decodes(spark, docs, none):
+    path, dice = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), np.random.default_rng(4)
+    known = byte_pairs.load_coder(path)
+    tokenizer = tiktoken.Encoding("test", pat_str=byte_pairs.SPLIT, mergeable_ranks=known.ranks, special_tokens={})
+    letters = [*"abcohtifewnd  \n\t.,'!3\x1c", "é", "中", "\U0001f600", "cach", "  ", "'s", "=="]
+    texts = ["".join(dice.choice(letters, dice.integers(0, 60))) for _ in range(3000)]
+    texts += [None, "a" * 5000, "=" * 3001, "cach" * 400, "中文字" * 300, "".join(dice.choice(list("abcdXYZ"), 3000))]
+    found = known.encode(texts)
+    assert [np.frombuffer(f, "<i4").tolist() for f in found] == [tokenizer.encode_ordinary(t or "") for t in texts]
+    assert known.decode(found) == [(t or "").encode() for t in texts]
+    got = byte_pairs.decode_ids(byte_pairs.encode_texts(docs, path), path).collect()
+    assert Counter((r["id"], bytes(r["decoded"]).decode(), tuple(r["ids"])) for r in got) == Counter(
+        (k, t or "", tuple(tokenizer.encode_ordinary(t or ""))) for k, t in rows_of(docs))
+    assert byte_pairs.decode_ids(byte_pairs.encode_texts(none, path), path).count() == 0
+
+
+def test_ranked_search_against_all_scores(spark, docs, none, monkeypatch):
+    monkeypatch.setattr(ranked_search, "TREE_TERMS", 40)
+    rows = rows_of(docs)
+    items = [(1, BASE[0][:200]), (2, BASE[1][:80] + " " + BASE[2][:80]), (3, None), (4, "unheard-of 123"), (5, VOCABULARY[0])]
+    found = ranked_search.search(docs, spark.createDataFrame(items, "item_id int, text string"), top=7).collect()
+
+    def terms(text):
+        lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower)
+
+    counted = [(k, Counter(terms(t))) for k, t in rows if terms(t)]
+    total, df = sum(c.total() for _, c in counted), Counter(t for _, c in counted for t in c)
+    expected = []
+    for item, text in items:
+        scored = []
+        for k, c in counted:
+            m = 50 + 50 * c.total() * len(counted) // total
+            score = sum(math.floor(1000 * math.log((2 * len(counted) + 2) / (2 * df[t] + 1))) * (10**9 * c[t] // (1000 * c[t] + 20 * m))
+                        for t in set(terms(text)) if c[t])
+            scored += [(-score, k is None, k)] if score else []
+        expected += [(item, i + 1, k, -s) for i, (s, _, k) in enumerate(sorted(scored)[:7])]
+    assert Counter(map(tuple, found)) == Counter(expected)
+    queries = spark.createDataFrame(items, "item_id int, text string")
+    assert ranked_search.search(none, queries).count() == ranked_search.search(docs, queries.limit(0)).count() == 0
+
+
+def test_large_trees_lose_no_document(spark):
+    texts = [(i, " ".join(rng.choice(VOCABULARY[:60], rng.integers(1, 30)))) for i in range(700)] + [(900 + i, BASE[3]) for i in range(90)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    queries = spark.createDataFrame([(1, " ".join(VOCABULARY[:9])), (2, BASE[3])], "item_id int, text string")
+    every = {(r["item"], r["id"]): r["score"] for r in ranked_search.search(docs, queries, top=10_000).collect()}
+    for item in (1, 2):
+        best = sorted((-s, d) for (i, d), s in every.items() if i == item)[:50]
+        got = [(-r["score"], r["id"]) for r in ranked_search.search(docs, queries).where(f"item = {item}").orderBy("rank").collect()]
+        assert got == best
+
+
+def test_phrases_against_counts_of_all_windows(spark, none, monkeypatch):
+    monkeypatch.setattr(phrases, "GROUP_SUFFIXES", 50)  # makes frequent words exceed a group
+    dice, small = np.random.default_rng(2), ["de", "la", "Casa", "casa", "sol.", "luz", "mar,", "ñu", "x\x1cy", "\n"]
+    rows = [(["es", "en", None][i % 3], " ".join(dice.choice(small, dice.integers(0, 40)))) for i in range(120)] + [("es", None), ("es", "")]
+    got = phrases.mine_phrases(spark.createDataFrame(rows, "lang string, text string").repartition(4), longest=3, least=4, top=25).collect()
+    counts = {}
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").replace("C", "c")):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            for size in (1, 2, 3):
+                counts.setdefault(lang or "und", Counter()).update(tuple(words[i:i + size]) for i in range(len(words) - size + 1))
+    expected = []
+    for lang, f in counts.items():
+        ranked = []
+        for p, a in f.items():
+            around = max([n for q, n in f.items() if len(q) == 3 and len(p) == 2 and p in (q[:2], q[1:]) and n >= 4], default=0)
+            if len(p) > 1 and a >= 4 and 100 * around < 50 * a:
+                score, k = min((1_000_000 * a * a // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))
+                ranked.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        n = sum(v for p, v in f.items() if len(p) == 1)
+        expected += [(lang, i + 1, p.decode(), -a, left, right, n, -s) for i, (s, a, p, left, right) in enumerate(sorted(ranked)[:25])]
+    assert Counter(map(tuple, got)) == Counter(expected) and expected
+    assert phrases.mine_phrases(none.selectExpr("text", "source AS lang")).count() == 0
+
+
+def test_banded_distance_equals_the_full_table():
+    dice = np.random.default_rng(1)
+    for _ in range(300):
+        item, region = (dice.integers(0, 3, n) for n in (dice.integers(5, 25), dice.integers(5, 40)))
+        row = [0] * (len(region) + 1)
+        for i, c in enumerate(item, 1):
+            new = [i]
+            for j, d in enumerate(region, 1):
+                new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
+            row = new
+        most = int(dice.integers(1, 9))
+        assert min(contamination.edit_distance(item, region, most)[0], most + 1) == min(min(row), most + 1)
+
+
+def test_short_benchmark_items_match_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who wrote Don Quixote?"), (2, "a cat"), (3, "?")], "item_id int, text string")
+    texts = [(1, "Q: who  wrote DON Quixote? A: ..."), (2, "a category"), (3, "It is a cat."), (4, "no item here")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = contamination.find_benchmark(docs, items).collect()
+    assert {(r["id"], r["item"], r["edits"]) for r in found} == {(1, 1, 0), (3, 2, 0)}
+    assert {r["doc_id"] for r in contamination.drop_contaminated(docs, items).collect()} == {2, 4}
+
+
+@pytest.mark.parametrize("text,family", [
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+     "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "lgpl"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+     "License as published by the Free Software Foundation, either version 3 of the License.", "agpl"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", "isc"),
+    ("SPDX-License-Identifier: MIT", "mit"), ("License: MIT", "mit"), ("SPDX-License-Identifier: Apache-2.0", "apache"),
+    ("This project is not licensed under the terms of the MIT license.", None)])
+def test_related_licences_are_told_apart(licence_model, text, family):
+    assert [f[0] for *_, f in licence_model.notices(f"{BASE[1]}\n{text}\n{BASE[2]}")] == ([family] if family else [])
+
+
+@pytest.fixture(scope="module")
+def licence_model(docs):
+    return licences.train_licences(docs)
