@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tamiz.llm import near_duplicates as near
 from tamiz.llm import byte_pairs, contamination, licences, packing, phrases, quality, ranked_search
 from tamiz.llm import repeated_passages, secrets, sharding, token_files, toxicity
-from tamiz.llm.texts import map_texts
 from tamiz.session import run_dir
 from tamiz.sources.tables import load
 
