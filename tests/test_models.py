@@ -6,7 +6,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tamiz.models import evaluate, glm
 from tamiz.models.distributions import binomial_interval, binomial_upper, chi2_upper, normal_two_sided, t_two_sided
