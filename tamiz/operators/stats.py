@@ -251,7 +251,8 @@ def gaussian_kde(df: DataFrame, col: str, by: str, points: int = 512) -> DataFra
     Values are counted per distinct value first; each only reaches the grid points within
     40 bandwidths, beyond which its kernel term is exactly zero in double precision, so the
     result is exact and the work is bounded by distinct values x reachable points.
-    Returns (by, k, x, bandwidth, density).
+    Returns (by, k, x, bandwidth, density). A class whose values are all equal, or with a single
+    one, has no bandwidth: its bandwidth and density are NULL. An empty table gives no rows.
     """
     import math
 
@@ -259,6 +260,8 @@ def gaussian_kde(df: DataFrame, col: str, by: str, points: int = 512) -> DataFra
     df = df.where(F.col(col).isNotNull() & F.col(by).isNotNull())
     rng = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).first()
     lo, hi = rng["lo"], rng["hi"]
+    if lo is None:
+        return df.sparkSession.createDataFrame([], f"`{by}` string, k int, x double, bandwidth double, density double")
     per = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp(col).alias("sd"))
     quart: dict = {}
     for r in exact_quantiles(df, [col], [0.25, 0.75], by=[by]).collect():
@@ -266,10 +269,10 @@ def gaussian_kde(df: DataFrame, col: str, by: str, points: int = 512) -> DataFra
     params = {}
     for r in per.collect():
         iqr = quart[r[by]][0.75] - quart[r[by]][0.25]
-        spread = r["sd"] if iqr == 0 else min(r["sd"], iqr / 1.34)
-        params[r[by]] = (r["n"], 0.9 * spread * r["n"] ** -0.2)
+        spread = (r["sd"] or 0.0) if iqr == 0 else min(r["sd"], iqr / 1.34)
+        params[r[by]] = (r["n"], 0.9 * spread * r["n"] ** -0.2 or None)
     step = (hi - lo) / (points - 1)
-    h_map = F.create_map(*[x for c, (_, h) in params.items() for x in (F.lit(c), F.lit(h))])
+    h_map = F.create_map(*[x for c, (_, h) in params.items() for x in (F.lit(c), F.lit(h).cast("double"))])
     n_map = F.create_map(*[x for c, (n, _) in params.items() for x in (F.lit(c), F.lit(n))])
     counts = df.groupBy(by, F.col(col).alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
     h = h_map[F.col(by)]

@@ -86,3 +86,10 @@ def test_exact_quantiles_equal_a_sort(spark):
 def test_box_stats_of_an_empty_table(spark):
     report, outliers = stats.box_stats(spark.createDataFrame([], "id long, x double"), ["x"], key="id")
     assert report.count() == 0 and outliers.count() == 0
+
+
+def test_kernel_density_of_single_values(spark):
+    df = spark.createDataFrame([("a", float(i % 7)) for i in range(40)] + [("b", 2.0), ("c", None)], "g string, x double")
+    got = stats.gaussian_kde(df, "x", "g", 16).collect()
+    assert len(got) == 32 and all((r["density"] is None) == (r["g"] == "b") == (r["bandwidth"] is None) for r in got)
+    assert stats.gaussian_kde(df.limit(0), "x", "g", 16).count() == 0
