@@ -51,9 +51,9 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
 def _pair_moments(names: list[str], by: str | None):
     """Per-partition moments for every ordered pair, computed with NumPy on Arrow batches.
 
-    For columns a, b over rows where both are present: n, sum of a, sum of a^2, sum of a*b,
-    min and max of a. Values arrive centred on their global means, which keeps the
-    sums of squares free of cancellation.
+    For columns a, b over rows where both are present: n, sum of a*b, and the sum, sum of
+    squares, minimum and maximum of either. Values arrive centred on their global means, which
+    keeps the sums of squares free of cancellation.
     """
     k = len(names)
 
@@ -87,8 +87,9 @@ def _pair_moments(names: list[str], by: str | None):
                     acc[key] = stats + [lo, hi]
         for key, (n, sa, saa, sab, lo, hi) in acc.items():
             ii, jj = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-            out = {"i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "sa": sa.ravel(),
-                   "saa": saa.ravel(), "sab": sab.ravel(), "lo": lo.ravel(), "hi": hi.ravel()}
+            out = {"i": ii.ravel(), "j": jj.ravel(), "n": n.ravel(), "sab": sab.ravel()}
+            for name, m in {"s": sa, "ss": saa, "lo": lo, "hi": hi}.items():
+                out |= {f"{name}_a": m.ravel(), f"{name}_b": m.T.ravel()}
             frame = pd.DataFrame(out)
             if by:
                 frame.insert(0, by, key)
@@ -121,32 +122,25 @@ def correlation_pairs(df: DataFrame, exprs: dict[str, Column], missing: str = "p
     vnames = [f"v{i}" for i in range(k)]
     centred = src.select(*keys, *[(F.col(v) - F.lit(mu)).alias(v) for v, mu in zip(vnames, means)])
     schema = (f"`{by}` {dict(df.select(by).dtypes)[by]}, " if by else "") + \
-        "i int, j int, n double, sa double, saa double, sab double, lo double, hi double"
+        "i int, j int, n double, sab double, " + ", ".join(f"{m}_{side} double" for m in ("s", "ss", "lo", "hi") for side in "ab")
     parts = centred.mapInPandas(_pair_moments(vnames, by), schema)
-    sums = parts.groupBy(*keys, "i", "j").agg(
-        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("saa").alias("saa"),
-        F.sum("sab").alias("sab"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    a = sums.alias("a")
-    b = sums.alias("b")
-    on = [F.col("a.i") == F.col("b.j"), F.col("a.j") == F.col("b.i")]
-    if by:
-        on.append(F.col(f"a.{by}").eqNullSafe(F.col(f"b.{by}")))
-    # ``sums`` has (groups x k^2) rows; the self-join pairs each entry with its transpose.
-    both = a.join(b, on, "inner")
-    n = F.col("a.n")
-    cov = F.col("a.sab") - F.col("a.sa") * F.col("b.sa") / n
-    va = F.col("a.saa") - F.col("a.sa") * F.col("a.sa") / n
-    vb = F.col("b.saa") - F.col("b.sa") * F.col("b.sa") / n
-    varies = (F.col("a.lo") < F.col("a.hi")) & (F.col("b.lo") < F.col("b.hi"))
+    both = parts.groupBy(*keys, "i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sab", "s_a", "s_b", "ss_a", "ss_b")],
+        *[F.min(c).alias(c) for c in ("lo_a", "lo_b")], *[F.max(c).alias(c) for c in ("hi_a", "hi_b")])
+    n = F.col("n")
+    cov = F.col("sab") - F.col("s_a") * F.col("s_b") / n
+    va = F.col("ss_a") - F.col("s_a") * F.col("s_a") / n
+    vb = F.col("ss_b") - F.col("s_b") * F.col("s_b") / n
+    varies = (F.col("lo_a") < F.col("hi_a")) & (F.col("lo_b") < F.col("hi_b"))
     r = F.when((n >= 2) & varies, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
-    r = F.when(F.col("a.i") == F.col("a.j"), F.when((n >= 2) & varies, F.lit(1.0))).otherwise(r)
+    r = F.when(F.col("i") == F.col("j"), F.when((n >= 2) & varies, F.lit(1.0))).otherwise(r)
     if missing == "propagate":
         nulls = F.array(*[F.lit(x) for x in has_null])
-        r = F.when(~nulls[F.col("a.i")] & ~nulls[F.col("a.j")], r)
+        r = F.when(~nulls[F.col("i")] & ~nulls[F.col("j")], r)
     label = F.array(*[F.lit(x) for x in names])
-    out = both.select(*([F.col(f"a.{by}").alias(by)] if by else []),
-                      F.col("a.i").alias("__i"), F.col("a.j").alias("__j"),
-                      label[F.col("a.i")].alias("var_a"), label[F.col("a.j")].alias("var_b"),
+    out = both.select(*keys,
+                      F.col("i").alias("__i"), F.col("j").alias("__j"),
+                      label[F.col("i")].alias("var_a"), label[F.col("j")].alias("var_b"),
                       n.cast("long").alias("n_pairs"), r.alias("r"))
     keep = F.col("__i") != F.col("__j") if not diagonal else F.lit(True)
     if not ordered:

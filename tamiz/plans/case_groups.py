@@ -55,24 +55,39 @@ def barrio_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve_names(spellings, names.where(F.col("name") != ""), "barrio", "name", "comuna")
 
 
+def missing(c: str, *more: str) -> Column:
+    """Whether a value of the final model's inputs is missing."""
+    return plain_text(c).isNull() | plain_text(c).isin("nan", "sin datos", "nulo (sin dato)", *more)
+
+
+def joined_words(c: str) -> Column:
+    """Text with each space and slash as '_'."""
+    return replace_chars(plain_text(c), " /", "_")
+
+
 def model_features() -> list[Column]:
     """The fifteen features of the final case model, in its order."""
-    def missing(c: str, *more: str) -> Column:
-        return plain_text(c).isNull() | plain_text(c).isin("nan", "sin datos", "nulo (sin dato)", *more)
-
     group = {name: rules.label(MISSING) for name, rules in RISK_GROUPS.items()}
     return [group["vivienda"] == UNKNOWN, F.col("psicologica"), missing("barrio", "s/d", "sin dato"),
             group["educacion"] == "SECUNDARIO", group["trabajo"] == "INFORMAL", plain_text("convivencia_pea") == "si",
-            group["trabajo"] == UNKNOWN, replace_chars(plain_text("red_vincular"), " /", "_") == "parientes_convivientes",
+            group["trabajo"] == UNKNOWN, joined_words("red_vincular") == "parientes_convivientes",
             plain_text("tratamiento") == "si", plain_text("diagnostico").isin("si", "consum antidep.", "enfermedad crónica"),
             sum((to_flag(c) for c in C.VIOLENCE_FLAGS), F.lit(0)), F.col("fisica"), missing("red_vincular"),
             missing("personas_a_cargo"), group["educacion"] == "OTROS"]
 
 
+def labelled_cases(raw: DataFrame) -> DataFrame:
+    """Every distinct case with a label: the case's columns, ``label`` (1: not reported) and
+    ``recorded`` (false where the repair rule set the label)."""
+    repaired, unrecorded = C.repaired_label()
+    label = F.when(repaired == "no", 1).when(repaired == "si", 0)
+    return distinct_cases(raw).withColumns({"label": label, "recorded": ~unrecorded}).where(F.col("label").isNotNull())
+
+
+def feature_vector() -> Column:
+    return F.array(*[F.coalesce(f.cast("double"), F.lit(0.0)) for f in model_features()])
+
+
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label (1: not reported) and feature vector of every distinct case with a label."""
-    repaired, _ = C.repaired_label()
-    label = F.when(repaired == "no", 1).when(repaired == "si", 0)
-    features = F.array(*[F.coalesce(f.cast("double"), F.lit(0.0)) for f in model_features()])
-    return distinct_cases(C.cases(spark, data_dir)).select(C.KEY, label.alias("label"), features.alias("features")).where(
-        F.col("label").isNotNull())
+    return labelled_cases(C.cases(spark, data_dir)).select(C.KEY, "label", feature_vector().alias("features"))

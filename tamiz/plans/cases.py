@@ -280,13 +280,16 @@ def age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(KEY, cut("edad", AGE_EDGES, AGE_LABELS).alias("edad_band"))
 
 
-def dependants_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned dependants count grouped into risk bands."""
-    df = cases(spark, data_dir)
+def dependants_group():
+    """Risk band of the cleaned dependants count."""
     n = dependants_count()
-    band = (F.when(n < 0, "ERROR_LOGICO").when(n == 0, "CERO").when(n <= 2, "BAJO_RIESGO")
+    return (F.when(n < 0, "ERROR_LOGICO").when(n == 0, "CERO").when(n <= 2, "BAJO_RIESGO")
             .when(n <= 4, "MEDIO_RIESGO").otherwise("ALTO_RIESGO"))
-    return df.select(KEY, band.alias("dependants_band"))
+
+
+def dependants_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned dependants count grouped into risk bands."""
+    return cases(spark, data_dir).select(KEY, dependants_group().alias("dependants_band"))
 
 
 def marital_regrouped(c: str = "estado_civil"):
@@ -344,16 +347,19 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 ZONE_MISSING = ["sin datos", "sin dato", "s/d", "nulo (sin dato)"]
 
 
-def zone_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commune of each case's neighbourhood from the JSON neighbourhood dictionary:
-    'comuna_N' on an exact key match, 'desconocida' when unknown, else 'otra'."""
-    df = cases(spark, data_dir).select(KEY, name_key("barrio").alias("__b"))
-    d = commune_dictionary(spark, data_dir)
-    joined = df.join(d, F.col("__b") == F.col("__key"), "left")
+def with_zone(df: DataFrame, communes: DataFrame) -> DataFrame:
+    """``df`` with ``zona``: 'comuna_N' when the neighbourhood is a key of ``communes``,
+    'desconocida' when it is unknown, else 'otra'."""
+    joined = df.withColumn("__b", name_key("barrio")).join(communes, F.col("__b") == F.col("__key"), "left")
     zona = (F.when(F.col("__b").isNull() | F.col("__b").isin(ZONE_MISSING), F.lit("desconocida"))
             .when(F.col("__comuna").isNotNull(), F.concat(F.lit("comuna_"), F.col("__comuna").cast("string")))
             .otherwise(F.lit("otra")))
-    return joined.select(KEY, zona.alias("zona"))
+    return joined.select(*df.columns, zona.alias("zona"))
+
+
+def zone_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commune of each case's neighbourhood from the JSON neighbourhood dictionary."""
+    return with_zone(cases(spark, data_dir), commune_dictionary(spark, data_dir)).select(KEY, "zona")
 
 
 # ---------------------------------------------------------------- end-to-end jobs

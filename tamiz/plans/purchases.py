@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamiz.functions.bands import cut
@@ -80,6 +80,32 @@ def prepare(raw: DataFrame) -> DataFrame:
     return df.drop("promo_code_used")
 
 
+GROUPINGS = ["gender", "age_group", "category", "item_purchased", "location", "season", "subscription_status",
+             "discount_applied", "shipping_type", "payment_method"]
+
+
+def spend_by_group(prepared: DataFrame) -> DataFrame:
+    """What the customers of every group of every grouping spend in a year, from amount and frequency.
+
+    Customers of unknown frequency count as customers only. ``spend_share`` is the group's part of
+    all spending. Sums and shares are NULL for groups without a known customer."""
+    spend = F.col("purchase_amount") * 365 / F.col("purchase_frequency_days")
+    rows = prepared.select(spend.alias("spend"), "review_rating", profile.stack_rows(
+        [(c, F.col(c).cast("string")) for c in GROUPINGS], ["grouping", "group_value"]))
+    groups = rows.groupBy("grouping", "group_value").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("spend").alias("known_customers"), F.sum("spend").alias("yearly_spend"),
+        F.avg("spend").alias("mean_yearly_spend"), F.avg("review_rating").alias("mean_rating"))
+    # Every grouping holds all customers, so its groups sum to all spending.
+    share = F.try_divide("yearly_spend", F.sum("yearly_spend").over(Window.partitionBy("grouping")))
+    return groups.select("grouping", "group_value", "customers", "known_customers", "yearly_spend", "mean_yearly_spend",
+                         share.alias("spend_share"), "mean_rating")
+
+
+def yearly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated yearly spending of every customer group."""
+    return spend_by_group(prepare(purchases(spark, data_dir)))
+
+
 def preparation(spark: SparkSession, data_dir: str, export: bool = True) -> DataFrame:
     """The prepared purchase table, exported as headed CSV and read back from Parquet. Whether the
     dropped promo column repeats the discount column on every row is the report ``redundancy``."""

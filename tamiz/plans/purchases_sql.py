@@ -45,3 +45,13 @@ SELECT customer_id, age, gender, item_purchased, p.category, purchase_amount_usd
   CAST(CASE frequency_of_purchases {_FREQ} END AS INTEGER) AS purchase_frequency_days
 FROM purchases p LEFT JOIN med ON p.category = med.category, e
 """
+
+YEARLY_SPEND_SQL = f"""
+WITH p AS ({PREPARATION_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS grouping, {c} AS group_value, purchase_amount * 365.0 / purchase_frequency_days AS spend, review_rating FROM p" for c in P.GROUPINGS)})
+SELECT grouping, group_value, count(*) AS customers, count(spend) AS known_customers, sum(spend) AS yearly_spend,
+  avg(spend) AS mean_yearly_spend,
+  sum(spend) / (SELECT sum(purchase_amount * 365.0 / purchase_frequency_days) FROM p) AS spend_share,
+  avg(review_rating) AS mean_rating
+FROM long GROUP BY grouping, group_value
+"""

@@ -42,3 +42,8 @@ def shred_json(docs: DataFrame, content_col: str, array_field: str,
     for name, path in fields.items():
         out.append(F.col("__el." + path).alias(name))
     return items.select(*out)
+
+
+def unreadable_json(docs: DataFrame, content_col: str) -> DataFrame:
+    """The documents whose text is missing or is not JSON, which ``shred_json`` gives no rows for."""
+    return docs.where(F.try_parse_json(content_col).isNull())

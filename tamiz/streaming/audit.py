@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from tamiz.operators.ordering import sequence_number
 from tamiz.plans.club import AUDIT_ACTION, AUDIT_ACTOR, ENROLLMENT_KEY, audit_order
+from tamiz.sources.tables import load_or_empty
 
 ENROLLMENT_SCHEMA = T.StructType([
     T.StructField("dni_socio", T.LongType()), T.StructField("cod_clase", T.StringType()),
@@ -25,10 +25,7 @@ ENROLLMENT_SCHEMA = T.StructType([
 
 def _earlier_rows(spark: SparkSession, log_dir: str, batch_id: int) -> int:
     """Rows logged by the batches before ``batch_id`` (0 before the first batch)."""
-    try:
-        counts = spark.read.parquet(f"{log_dir}/_counts")
-    except AnalysisException:
-        return 0
+    counts = load_or_empty(spark, f"{log_dir}/_counts", "rows long, batch long")
     row = counts.where(F.col("batch") < batch_id).agg(F.sum("rows").alias("n")).first()
     return int(row["n"] or 0)
 
