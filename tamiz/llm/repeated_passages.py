@@ -20,6 +20,8 @@ from tamiz.llm.texts import hashes, quoted, window_hashes, words
 #: cell (32 MB in all); when a corpus fills it, more windows are grouped and the result is the same.
 SKETCH_BITS = 27
 SLICE_BITS = 21
+#: Two 64-bit hashes that name a text: one alone would meet its like among billions of texts.
+TEXT_KEY = ("text_key", "text_check")
 #: Windows that a task holds before it sends them on.
 CHUNK = 1 << 20
 
@@ -98,8 +100,8 @@ def _set(bits: np.ndarray, cells: np.ndarray) -> np.ndarray:
 
 
 def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
-    """(text_key, start, run): windows of a text whose words also stand elsewhere, as runs of
-    consecutive starts. ``texts`` holds (text, text_key).
+    """(text_key, text_check, start, run): windows of a text whose words also stand elsewhere, as runs of
+    consecutive starts. ``texts`` holds the text and the columns of ``TEXT_KEY``.
 
     Of each chunk of windows every distinct one is sent once; what the chunk itself repeats is
     known and needs no grouping. So a window that fills a third of the corpus sends a row a chunk,
@@ -109,7 +111,7 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for text, key in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for text, key, check in zip(*(column.to_pylist() for column in batch.columns)):
                 found = hashes(words(text))
                 if len(found) < width:
                     continue
@@ -119,7 +121,7 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
                 maybe[places] = _set(shared.value, _cells(runs[places])).all(axis=0)
                 start = np.flatnonzero(maybe[where])
                 if len(start):
-                    held.append((np.full(len(start), key, np.int64), start,
+                    held.append((np.full(len(start), key, np.int64), np.full(len(start), check, np.int64), start,
                                  window_hashes(found, width, seed=1)[start].view(np.int64),
                                  window_hashes(found, width, seed=2)[start].view(np.int64)))
                     size += len(start)
@@ -129,19 +131,19 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
         if held:
             yield _proposals(held)
 
-    sent = texts.select("text", "text_key").mapInArrow(
-        propose, "text_key long, start int, run int, one long, two long, known boolean")
+    sent = texts.select("text", *TEXT_KEY).mapInArrow(
+        propose, "text_key long, text_check long, start int, run int, one long, two long, known boolean")
     together = F.count(F.lit(1)).over(Window.partitionBy("known", "one", "two"))
     return (sent.withColumn("together", together)
             .where(F.col("known") | ((F.col("together") > 1) & (F.col("run") > 0)))
-            .select("text_key", "start", "run").distinct())
+            .select(*TEXT_KEY, "start", "run").distinct())
 
 
 def _proposals(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    """The rows to send for the windows (text_key, start, two hashes) of one chunk: the first of
+    """The rows to send for the windows (text key, start, two hashes) of one chunk: the first of
     equal windows with its hashes (``run`` is 0 when the chunk itself repeats it), and all windows
     that the chunk repeats as ``known`` runs of consecutive starts, once for all copies of a text."""
-    key, start, one, two = (np.concatenate(x) for x in zip(*held))
+    key, check, start, one, two = (np.concatenate(x) for x in zip(*held))
     order = np.lexsort((two, one))
     heads = np.flatnonzero(np.r_[True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)])
     copies = np.diff(np.r_[heads, len(order)])
@@ -149,17 +151,18 @@ def _proposals(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     several[order] = np.repeat(copies > 1, copies)
     sent = order[heads]
     known = np.flatnonzero(several)
-    breaks = np.flatnonzero(np.r_[True, (np.diff(start[known]) != 1) | (np.diff(key[known]) != 0)][:len(known)])
+    other_text = (np.diff(key[known]) != 0) | (np.diff(check[known]) != 0)
+    breaks = np.flatnonzero(np.r_[True, (np.diff(start[known]) != 1) | other_text][:len(known)])
     runs, known = np.diff(np.r_[breaks, len(known)]), known[breaks]
-    once = np.unique(np.stack([key[known], start[known], runs]), axis=1, return_index=True)[1]
+    once = np.unique(np.stack([key[known], check[known], start[known], runs]), axis=1, return_index=True)[1]
     runs, known = runs[once], known[once]
-    columns = [(key[sent], key[known]), (start[sent], start[known]), (~several[sent], runs),
+    columns = [(key[sent], key[known]), (check[sent], check[known]), (start[sent], start[known]), (~several[sent], runs),
                (one[sent], key[known]), (two[sent], start[known]),
                (np.zeros(len(sent), bool), np.ones(len(known), bool))]
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
     return pa.RecordBatch.from_arrays(
         [pa.array(np.concatenate([a, b]).astype(k.to_pandas_dtype()), k) for (a, b), k in zip(columns, kinds)],
-        names=["text_key", "start", "run", "one", "two", "known"])
+        names=[*TEXT_KEY, "start", "run", "one", "two", "known"])
 
 
 def remove_repeated(docs: DataFrame, width: int = 35, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,10 +173,10 @@ def remove_repeated(docs: DataFrame, width: int = 35, id_col: str = "doc_id", te
     Windows are judged on the input. All copies of a passage go, the first one too. Texts shorter
     than a window keep their words; NULL and empty texts have none. Repeated rows count as copies."""
     rows = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text)).alias("text"))
-    rows = rows.withColumn("text_key", F.xxhash64("text"))
-    runs = repeated_windows(rows, width).groupBy("text_key").agg(
+    rows = rows.withColumns({"text_key": F.xxhash64("text"), "text_check": F.xxhash64(F.lit(1), "text")})
+    runs = repeated_windows(rows, width).groupBy(*TEXT_KEY).agg(
         F.collect_list("start").alias("starts"), F.collect_list("run").alias("runs"))
-    marked = rows.join(runs, "text_key", "left").select("id", "text", "starts", "runs")
+    marked = rows.join(runs, list(TEXT_KEY), "left").select("id", "text", "starts", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -256,9 +256,9 @@ def test_repeated_passages(docs, none):
 
 
 def test_copies_of_a_text_share_their_runs(spark):
-    texts = spark.createDataFrame([(BASE[0], 1)] * 300 + [(BASE[1], 2)], "text string, text_key long").repartition(3)
+    texts = spark.createDataFrame([(BASE[0], 1, 5)] * 300 + [(BASE[1], 2, 6)], "text string, text_key long, text_check long").repartition(3)
     got = repeated_passages.repeated_windows(texts, 20).collect()
-    assert [tuple(r) for r in got] == [(1, 0, len(BASE[0].split()) - 19)]
+    assert [tuple(r) for r in got] == [(1, 5, 0, len(BASE[0].split()) - 19)]
 
 
 def test_benchmark_passages_exact_and_edited(spark, docs, none):
