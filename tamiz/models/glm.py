@@ -9,7 +9,7 @@ weighted Gram matrix, group totals) reach the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tamiz.models.distributions import chi2_upper, normal_two_sided
+from tamiz.models.moments import summed
 
 INTERCEPT = "intercept"
 
@@ -253,25 +254,61 @@ def aic_table(fits: dict[str, LogisticFit]) -> DataFrame:
                                  "model string, n_params int, aic double")
 
 
+def newton_sums(fit: LogisticFit, coefs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Gradient, information matrix and deviance of every row of ``coefs``, coefficients of one model
+    over the terms of ``fit`` (0 for terms it lacks), all in one scan."""
+    m, k = coefs.shape
+
+    def part(rows: np.ndarray) -> np.ndarray:
+        y, x = rows[:, :1], rows[:, 1:]
+        eta = x @ coefs.T
+        p = np.exp(-np.logaddexp(0.0, -eta))
+        w = p * (1.0 - p)
+        information = [(x * w[:, [i]]).T @ x for i in range(m)]
+        deviance = 2.0 * (np.logaddexp(0.0, eta) - y * eta).sum(axis=0)
+        return np.concatenate([((y - p).T @ x).ravel(), np.ravel(information), deviance])
+
+    sums = summed(fit.data, [F.col(fit.label), *fit.x()], part, m * k + m * k * k + m)
+    return sums[:m * k].reshape(m, k), sums[m * k:-m].reshape(m, k, k), sums[-m:]
+
+
+def without_each(fit: LogisticFit, max_iter: int = 100, tol: float = 1e-10) -> list[LogisticFit]:
+    """The models that lack one predictor of ``fit`` each, in its order, all fitted together.
+
+    Every Newton step of all models takes one scan. They start where the quadratic approximation
+    at ``fit`` puts their optimum, so that few steps are left."""
+    cov = np.linalg.pinv(newton_sums(fit, fit.coef[None])[1][0])
+    terms = range(1, fit.k)
+    kept = [np.delete(np.arange(fit.k), j) for j in terms]
+    coefs = np.array([fit.coef - (fit.coef[j] / cov[j, j] * cov[j] if cov[j, j] > 0 else 0.0) for j in terms])
+    coefs[np.arange(len(terms)), list(terms)] = 0.0
+    before = np.full(len(terms), np.inf)
+    for _ in range(max_iter):
+        gradient, information, deviance = newton_sums(fit, coefs)
+        inverse = [np.linalg.pinv(h[np.ix_(at, at)], hermitian=True) for h, at in zip(information, kept)]
+        if (np.abs(before - deviance) <= tol * (deviance + 0.1)).all():
+            break
+        before = deviance
+        for c, g, v, at in zip(coefs, gradient, inverse, kept):
+            c[at] += v @ g[at]
+    return [replace(fit, predictors=[fit.terms[i] for i in at[1:]], coef=c[at], se=np.sqrt(np.diag(v)), deviance=float(d))
+            for c, v, d, at in zip(coefs, inverse, deviance, kept)]
+
+
 def backward_selection(data: DataFrame, key: str, label: str, predictors: Sequence[str]
                        ) -> tuple[DataFrame, LogisticFit]:
     """Backward elimination on AIC: at each step drop the predictor whose removal lowers AIC
     most (ties: the earliest listed), until no removal lowers it. The design rows are
-    cached once and refitted for every candidate."""
-    data = data.persist()
-    current = list(predictors)
-    best = fit_logistic(data, key, label, current)
-    steps = [(0, None, best.aic, list(current))]
-    while current:
-        subsets = [current[:i] + current[i + 1:] for i in range(len(current))]
-        fits = fit_many(data, key, label, subsets)
-        trials = [(f, i, term) for i, (f, term) in enumerate(zip(fits, current))]
-        cand, i, term = min(trials, key=lambda t: (t[0].aic, t[1]))
-        if cand.aic >= best.aic:
+    cached once; the candidates of a step are fitted together."""
+    best = fit_logistic(data.persist(), key, label, predictors)
+    steps = [(0, None, best.aic, best.predictors)]
+    while best.predictors:
+        fits = without_each(best)
+        i = min(range(len(fits)), key=lambda i: fits[i].aic)
+        if fits[i].aic >= best.aic:
             break
-        current = current[:i] + current[i + 1:]
-        best = cand
-        steps.append((len(steps), term, cand.aic, list(current)))
+        steps.append((len(steps), best.predictors[i], fits[i].aic, fits[i].predictors))
+        best = fits[i]
     table = data.sparkSession.createDataFrame(
         steps, "step int, removed_term string, aic double, terms array<string>")
     return table, best

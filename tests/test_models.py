@@ -132,6 +132,23 @@ def test_backward_selection_never_raises_aic(spark):
     assert steps["removed_term"][0] is None
 
 
+def test_backward_selection_matches_separate_fits(spark):
+    """Every step equals a search that fits each candidate model on its own."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = myopia.design(myopia.myopia(spark, folder)).persist()
+    steps, best = glm.backward_selection(rows, myopia.KEY, "y", myopia.PREDICTORS)
+    steps = sorted(steps.collect())
+    for before, after in zip(steps, steps[1:]):
+        subsets = [[t for t in before.terms if t != gone] for gone in before.terms]
+        aics = [f.aic for f in glm.fit_many(rows, myopia.KEY, "y", subsets)]
+        assert after.removed_term == before.terms[int(np.argmin(aics))]
+        assert after.aic == pytest.approx(min(aics), abs=1e-6)
+    alone = glm.fit_logistic(rows, myopia.KEY, "y", steps[-1].terms)
+    assert len(steps) > 2 and best.predictors == steps[-1].terms
+    assert np.allclose(best.coef, alone.coef, rtol=1e-5, atol=1e-6) and np.allclose(best.se, alone.se, rtol=1e-4)
+    assert min(f.aic for f in glm.without_each(best)) >= best.aic
+
+
 def test_hosmer_lemeshow_groups(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     hl = myopia.hosmer_lemeshow(spark, folder).toPandas()
