@@ -132,17 +132,22 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
             yield _proposals(held)
 
     sent = texts.select("text", *TEXT_KEY).mapInArrow(
-        propose, "text_key long, text_check long, start int, run int, one long, two long, known boolean")
-    together = F.count(F.lit(1)).over(Window.partitionBy("known", "one", "two"))
+        propose, "text_key long, text_check long, place long, one long, two long")
+    run = F.shiftright("place", 32)
+    together = F.count(F.lit(1)).over(Window.partitionBy("one", "two"))
     return (sent.withColumn("together", together)
-            .where(F.col("known") | ((F.col("together") > 1) & (F.col("run") > 0)))
-            .select(*TEXT_KEY, "start", "run").distinct())
+            .where((run < 0) | ((F.col("together") > 1) & (run > 0)))
+            .select(*TEXT_KEY, F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("start"), F.abs(run).cast("int").alias("run"))
+            .distinct())
 
 
 def _proposals(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """The rows to send for the windows (text key, start, two hashes) of one chunk: the first of
     equal windows with its hashes (``run`` is 0 when the chunk itself repeats it), and all windows
-    that the chunk repeats as ``known`` runs of consecutive starts, once for all copies of a text."""
+    that the chunk repeats as ``known`` runs of consecutive starts, once for all copies of a text.
+
+    To keep the shuffled rows narrow, ``place`` holds the start in its lower half and the run in its
+    upper half, negative for known runs; these carry their text and start in place of hashes."""
     key, check, start, one, two = (np.concatenate(x) for x in zip(*held))
     order = np.lexsort((two, one))
     heads = np.flatnonzero(np.r_[True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)])
@@ -156,13 +161,11 @@ def _proposals(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     runs, known = np.diff(np.r_[breaks, len(known)]), known[breaks]
     once = np.unique(np.stack([key[known], check[known], start[known], runs]), axis=1, return_index=True)[1]
     runs, known = runs[once], known[once]
-    columns = [(key[sent], key[known]), (check[sent], check[known]), (start[sent], start[known]), (~several[sent], runs),
-               (one[sent], key[known]), (two[sent], start[known]),
-               (np.zeros(len(sent), bool), np.ones(len(known), bool))]
-    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate([a, b]).astype(k.to_pandas_dtype()), k) for (a, b), k in zip(columns, kinds)],
-        names=[*TEXT_KEY, "start", "run", "one", "two", "known"])
+    first, known_runs = (~several[sent]).astype(np.int64), -runs.astype(np.int64)
+    columns = [(key[sent], key[known]), (check[sent], check[known]),
+               ((first << 32) + start[sent], (known_runs << 32) + start[known]), (one[sent], key[known]), (two[sent], start[known])]
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in columns],
+                                      names=[*TEXT_KEY, "place", "one", "two"])
 
 
 def remove_repeated(docs: DataFrame, width: int = 35, id_col: str = "doc_id", text: str = "text") -> DataFrame:
