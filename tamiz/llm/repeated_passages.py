@@ -20,8 +20,11 @@ from tamiz.llm.texts import hashes, quoted, window_hashes, words
 #: cell (32 MB in all); when a corpus fills it, more windows are grouped and the result is the same.
 SKETCH_BITS = 27
 SLICE_BITS = 21
-#: Two 64-bit hashes that name a text: one alone would meet its like among billions of texts.
+#: Two hashes that name a text, of 64 and 30 bits: the first alone would meet its like among
+#: billions of texts.
 TEXT_KEY = ("text_key", "text_check")
+#: Kinds of rows sent: a window that its chunk holds once, and a run of windows known to be repeated.
+FIRST, KNOWN = 1, 2
 #: Windows that a task holds before it sends them on.
 CHUNK = 1 << 20
 
@@ -132,22 +135,24 @@ def repeated_windows(texts: DataFrame, width: int) -> DataFrame:
             yield _proposals(held)
 
     sent = texts.select("text", *TEXT_KEY).mapInArrow(
-        propose, "text_key long, text_check long, place long, one long, two long")
-    run = F.shiftright("place", 32)
+        propose, "text_key long, place long, one long, two long")
+    kind = F.shiftright("place", 32).bitwiseAND(F.lit(3))
     together = F.count(F.lit(1)).over(Window.partitionBy("one", "two"))
     return (sent.withColumn("together", together)
-            .where((run < 0) | ((F.col("together") > 1) & (run > 0)))
-            .select(*TEXT_KEY, F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("start"), F.abs(run).cast("int").alias("run"))
+            .where((kind == KNOWN) | ((F.col("together") > 1) & (kind == FIRST)))
+            .select("text_key", F.shiftright("place", 34).alias("text_check"),
+                    F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("start"),
+                    F.when(kind == KNOWN, F.col("two")).otherwise(1).cast("int").alias("run"))
             .distinct())
 
 
 def _proposals(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     """The rows to send for the windows (text key, start, two hashes) of one chunk: the first of
-    equal windows with its hashes (``run`` is 0 when the chunk itself repeats it), and all windows
+    equal windows with its hashes (of kind 0 when the chunk itself repeats it), and all windows
     that the chunk repeats as ``known`` runs of consecutive starts, once for all copies of a text.
 
-    To keep the shuffled rows narrow, ``place`` holds the start in its lower half and the run in its
-    upper half, negative for known runs; these carry their text and start in place of hashes."""
+    To keep the shuffled rows narrow, ``place`` holds the text's second hash, the kind of row and
+    the start; known runs carry their text and length in place of the window's hashes."""
     key, check, start, one, two = (np.concatenate(x) for x in zip(*held))
     order = np.lexsort((two, one))
     heads = np.flatnonzero(np.r_[True, (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)])
@@ -161,11 +166,12 @@ def _proposals(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     runs, known = np.diff(np.r_[breaks, len(known)]), known[breaks]
     once = np.unique(np.stack([key[known], check[known], start[known], runs]), axis=1, return_index=True)[1]
     runs, known = runs[once], known[once]
-    first, known_runs = (~several[sent]).astype(np.int64), -runs.astype(np.int64)
-    columns = [(key[sent], key[known]), (check[sent], check[known]),
-               ((first << 32) + start[sent], (known_runs << 32) + start[known]), (one[sent], key[known]), (two[sent], start[known])]
+    kind = np.where(several, 0, FIRST)
+    place = (check << 34) + start
+    columns = [(key[sent], key[known]), (place[sent] + (kind[sent] << 32), place[known] + (KNOWN << 32)),
+               (one[sent], key[known]), (two[sent], runs)]
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in columns],
-                                      names=[*TEXT_KEY, "place", "one", "two"])
+                                      names=["text_key", "place", "one", "two"])
 
 
 def remove_repeated(docs: DataFrame, width: int = 35, id_col: str = "doc_id", text: str = "text") -> DataFrame:
@@ -176,7 +182,7 @@ def remove_repeated(docs: DataFrame, width: int = 35, id_col: str = "doc_id", te
     Windows are judged on the input. All copies of a passage go, the first one too. Texts shorter
     than a window keep their words; NULL and empty texts have none. Repeated rows count as copies."""
     rows = docs.select(F.col(quoted(id_col)).alias("id"), F.col(quoted(text)).alias("text"))
-    rows = rows.withColumns({"text_key": F.xxhash64("text"), "text_check": F.xxhash64(F.lit(1), "text")})
+    rows = rows.withColumns({"text_key": F.xxhash64("text"), "text_check": F.shiftright(F.xxhash64(F.lit(1), "text"), 34)})
     runs = repeated_windows(rows, width).groupBy(*TEXT_KEY).agg(
         F.collect_list("start").alias("starts"), F.collect_list("run").alias("runs"))
     marked = rows.join(runs, list(TEXT_KEY), "left").select("id", "text", "starts", "runs")
