@@ -93,3 +93,13 @@ def test_suggestions_match_all_pairs(spark):
     assert {r.value: (r.cases, r.suggestion, r.suggestion_cases) for r in got} == expected
     assert {r.column_name for r in got} == {"text"} and "primria" in expected and "calle 13" not in expected
     assert suggestions(df.limit(0), ["text"]).count() == 0
+
+
+def test_suggestions_of_long_texts(spark):
+    # Made-up reports of 30,000 characters; all forms of one written out would take 900 MB.
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list("abcdefgh"), 30_000)) for _ in range(12)]
+    slips = [texts[0][:20_000] + texts[0][20_001:], texts[1][:100] + "z" + texts[1][101:], texts[2] + "z", "1" + texts[3]]
+    got = suggestions(spark.createDataFrame([(t,) for t in [*texts, *texts, *slips]], "text string"), ["text"]).collect()
+    assert {(r.value, r.suggestion, r.cases, r.suggestion_cases) for r in got} == {
+        (slip, text, 1, 2) for slip, text in zip(slips[:3], texts)}
