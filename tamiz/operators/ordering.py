@@ -21,9 +21,10 @@ _POS = "__pos"
 def _sorted_with_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort globally, then tag each row with its partition and position inside it.
 
-    The sorted result is checkpointed so a recomputation cannot reorder rows.
+    The sorted result is checkpointed so a recomputation cannot reorder rows. Without an ``order``
+    the rows stay as they come.
     """
-    ranked = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
+    ranked = (df.orderBy(*order) if order else df).withColumn("__mid", F.monotonically_increasing_id())
     ranked = cut_lineage(ranked)
     return (ranked
             .withColumn(_PART, F.shiftright("__mid", 33))
@@ -43,7 +44,8 @@ def _partition_offsets(tagged: DataFrame, sums: dict[str, Column],
 
 def sequence_number(df: DataFrame, order: Sequence[Column], name: str = "seq",
                     start: int = 1) -> DataFrame:
-    """Number rows ``start, start+1, ...`` without gaps in the given global order."""
+    """Number rows ``start, start+1, ...`` without gaps in the given global order, or as they come
+    when ``order`` is empty. A global sort sends a sample of the rows to the driver; that does not."""
     tagged = _sorted_with_positions(df, order)
     offsets = _partition_offsets(tagged, {"n": F.count(F.lit(1))})
     out = tagged.join(F.broadcast(offsets), _PART, "left")

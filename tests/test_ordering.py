@@ -13,6 +13,12 @@ def test_sequence_number_gap_free_across_partitions(spark):
     assert list(zip(ordered["a"], ordered["b"])) == sorted(zip(out["a"], out["b"]))
 
 
+def test_sequence_number_without_an_order_does_not_sort(spark, monkeypatch):
+    df = spark.range(0, 500).repartition(9)
+    monkeypatch.setattr(type(df), "orderBy", None)
+    assert sorted(r.n for r in sequence_number(df, [], "n", start=7).collect()) == list(range(7, 507))
+
+
 def test_running_totals_per_group(spark):
     rows = [(g, float(v), 1) for g in ("x", "y") for v in range(50)]
     df = spark.createDataFrame(rows, "g string, v double, c int").repartition(7)
