@@ -67,12 +67,14 @@ def with_changes(state: DataFrame, winners: DataFrame) -> DataFrame:
 def guard_batch_writer(base: str, initial: str, merge_every: int = MERGE_EVERY):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        changes = batch.distinct().persist()
+        # A batch is small beside the state: as many tasks as it was read by are enough for it.
+        tasks = max(1, batch.rdd.getNumPartitions())
+        changes = batch.distinct().coalesce(tasks).persist()
         state = current_state(spark, base, initial, before=batch_id)
         violations = forbidden(changes, state).count()
         merge = False
         if not violations:
-            winners = batch_winners(changes)
+            winners = batch_winners(changes).coalesce(tasks)
             winners.write.mode("overwrite").parquet(f"{base}/changed/batch={batch_id}")
             merged = last_batches(spark, base, batch_id)[1]
             merge = batch_id - (-1 if merged is None else merged) >= merge_every

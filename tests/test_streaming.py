@@ -59,6 +59,8 @@ def test_guard_stream_matches_batches(spark, merge_every):
         if i in (2, len(days) - 1):
             guard.start_guard_stream(spark, f"{src}/*", base, f"{base}/initial", merge_every=merge_every).awaitTermination()
     stored = spark.read.parquet(f"{base}/changed")
+    # A batch of one small file is worked on by one task.
+    assert len(stored.inputFiles()) == stored.select("batch").distinct().count()
     assert stored.count() <= chg.select(*club.ENROLLMENT_KEY).count()
     assert (guard.last_batches(spark, base)[1] is None) == (merge_every > len(days))
     got = guard.current_state(spark, base, f"{base}/initial")
