@@ -143,10 +143,17 @@ class PairCoder:
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.ranks, self._split = ranks, regex.compile(split)
         self._first = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self._database = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        self._load("vocabulary", token=np.array(list(ranks.values()), np.int32), piece=pa.array(list(ranks), pa.binary()))
+        self.known: dict[str, bytes] = {}
+        self._merges_loaded = False
+
+    def _load_merges(self) -> None:
+        """Load the tables that only encoding needs, so that a process which decodes does not hold them."""
+        ranks = self.ranks
         merges = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items()
                   for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         one, two, merged = np.array(merges, np.int32).reshape(-1, 3).T.copy()
-        self._database = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         # A token is restless when it joins a neighbour with a smaller rank than its own.
         right, left = merged < one, merged < two
         token = np.r_[one[right], two[left]]
@@ -155,8 +162,7 @@ class PairCoder:
         after[:right.sum()], before[right.sum():] = two[right], one[left]
         self._load("restless", token=token, after=after, before=before)
         self._load("merges", one=one, two=two, merged=merged)
-        self._load("vocabulary", token=np.array(list(ranks.values()), np.int32), piece=pa.array(list(ranks), pa.binary()))
-        self.known: dict[str, bytes] = {}
+        self._merges_loaded = True
 
     @cached_property
     def _crossing(self) -> ahocorasick.Automaton:
@@ -217,6 +223,8 @@ class PairCoder:
 
     def _learn(self, parts: list[str]) -> None:
         """Remember the ids of parts of texts. A piece that is a token as a whole is that token."""
+        if not self._merges_loaded:
+            self._load_merges()
         pieces = [[p.encode("utf-8", "replace") for p in self._split.findall(part)] for part in parts]
         pieces = [[w for p in held for w in self._cut(p)] if max(map(len, held), default=0) > SHORT_WORD else held for held in pieces]
         words = set(chain.from_iterable(pieces))
