@@ -328,6 +328,19 @@ def test_token_ids_of_any_text():
             assert np.frombuffer(encoder.ids(text), "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_of_letters_and_marks_go_straight_to_the_model(name, monkeypatch):
+    path, dice, whole = os.path.join(os.environ["TOKENIZER_DIR"], name), np.random.default_rng(6), []
+    encoder, tokenizer = Encoder(path), Tokenizer.from_file(path)
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda text: whole.append(text) or encode(text))
+    # Made-up words, none of which occurs twice.
+    words = ["".join(dice.choice(list("abcdéñßжΣ"), 12)) + end for end in ("", ".", ",", ".\nThe", "%%%") for _ in range(100)]
+    text = "Start " + " ".join(words)
+    assert np.frombuffer(encoder.ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(whole) < 10
+
+
 def test_pair_coding_equals_tiktoken_and_decodes(spark, docs, none):
     path, dice = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), np.random.default_rng(4)
     known = byte_pairs.load_coder(path)
