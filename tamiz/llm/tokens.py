@@ -16,6 +16,9 @@ CACHE_RUNS = 50_000
 # A space before a letter or digit always begins a new piece in the split rules of byte-level and
 # word-level BPE vocabularies, so texts can be encoded in the parts between such places.
 _PART = re.compile(r" (?=[^\W_])")
+# So does a space before any other character that is no white space. Texts where this pattern finds
+# a space before white space or the end are encoded in the larger parts.
+_GAP = re.compile(r" (?:\s|\Z)")
 # Letters of alphabets without marks that join letters, and punctuation that no split rule joins with a letter.
 _LETTERS = [chr(c) for c in range(0x41, 0x530) if chr(c).isalpha()]
 _MARKS = r'.,;:!?%&#$*()"/-'
@@ -95,5 +98,5 @@ class Encoder(dict):
         """The ids of a whole text as little-endian unsigned 32-bit integers; none for NULL."""
         if not text:
             return b""
-        first, *rest = _PART.split(text)
+        first, *rest = _PART.split(text) if _GAP.search(text) else text.split(" ")
         return self._encode(first) + b"".join(map(self.__getitem__, rest))
